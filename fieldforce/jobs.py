@@ -10,9 +10,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fieldforce.plans import callplan, cleaning, incentives, rxtrends, segmentation
-from fieldforce.sources.exports import read_export
+from fieldforce.operators import faults
+from fieldforce.plans import callplan, cleaning, incentives, profiling, refresh, rxtrends, segmentation
+from fieldforce.plans.planning import assign_territories as _assign_territories
+from fieldforce.plans.planning import set_quotas as _set_quotas
+from fieldforce.plans.scorecard import rep_scorecard as _rep_scorecard
+from fieldforce.sources.csvfiles import write_csv
+from fieldforce.sources.exports import read_export, read_exports
+from fieldforce.sources.tables import job_root, table_path
+from fieldforce.streaming import ingest
+
+SEED = 42
 
 PLAN_YEAR = (dt.date(2025, 1, 1), dt.date(2025, 12, 31))
 
@@ -215,6 +225,156 @@ def product_monthly_trx(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def rep_scorecard(spark: SparkSession, export_dir: str) -> DataFrame:
     """One line per rep: panel, calls made, TRx, attainment, payout, under-served HCPs."""
-    from fieldforce.plans.scorecard import rep_scorecard as build
+    return _rep_scorecard(_reps(spark, export_dir), _hcps(spark, export_dir), _calls(spark, export_dir), _rx(spark, export_dir))
+
+
+# Export validation
+
+
+def median_fill_values(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The medians the cleaning fills in, with known and filled row counts."""
+    return profiling.median_fill_values(read_export(spark, export_dir, "rep_export"), read_export(spark, export_dir, "hcp_export"))
+
+
+def parse_call_dates(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Every distinct raw call date text with its line count and parsed day."""
+    return profiling.parse_call_dates(read_export(spark, export_dir, "call_export"))
+
+
+def cast_integer_values(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Every distinct raw score and quota text with its integer value."""
+    return profiling.cast_integer_values(read_export(spark, export_dir, "hcp_export"), read_export(spark, export_dir, "rep_export"))
+
+
+def export_duplicate_profile(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Exact repeats, conflicting repeats and missing keys per raw export."""
+    return profiling.export_duplicate_profile(read_exports(spark, export_dir))
+
+
+def export_missing_profile(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Null, token and present values per raw export column."""
+    return profiling.export_missing_profile(read_exports(spark, export_dir))
+
+
+def late_arrivals_report(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per export batch, call lines whose call lies long before the batch."""
+    return profiling.late_arrivals_report(read_export(spark, export_dir, "call_export"))
+
+
+def key_integrity_report(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Null, repeated and orphan keys of the four clean tables."""
+    return profiling.key_integrity_report(cleaning.clean_all(read_exports(spark, export_dir)))
+
+
+# Planning
+
+
+def assign_territories(spark: SparkSession, export_dir: str) -> DataFrame:
+    """A fresh owning rep for every HCP, from its own region where possible."""
+    return _assign_territories(_hcps(spark, export_dir), _reps(spark, export_dir), seed=SEED)
+
+
+def set_quotas(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Quotas from panel TRx times a repeatable random factor, floored to hundreds."""
+    return _set_quotas(_reps(spark, export_dir), _hcps(spark, export_dir), _rx(spark, export_dir), seed=SEED)
+
+
+# Fault injection, for testing loaders
+
+
+def inject_nulls(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The clean HCP table with 5% of non-id cells nulled."""
+    return faults.inject_nulls(_hcps(spark, export_dir), 0.05, SEED, spare=("hcp_id",))
+
+
+def corrupt_dates(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Clean call dates rewritten as text, a tenth of them month-first."""
+    calls = _calls(spark, export_dir)
+    return faults.corrupt_dates(calls, "call_date", "call_date_text", 0.1, SEED).select(
+        "call_id", "call_date", "call_date_text"
+    )
+
+
+def sample_exact(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Exactly 1000 clean calls (or all, if fewer), drawn repeatably."""
+    return faults.sample_exact(_calls(spark, export_dir), 1000, SEED)
+
+
+def inject_duplicates(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The clean reps plus exact copies of one in twenty of them."""
+    return faults.inject_duplicates(_reps(spark, export_dir), SEED)
+
+
+def shuffle_rows(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The clean rx rows with a repeatable random position."""
+    return faults.shuffle_rows(_rx(spark, export_dir), SEED)
+
+
+def dirty_export(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The clean calls damaged like a CRM export and written as CSV; returns the
+    written rows as read back from the CSV folder."""
+    damaged = faults.dirty_export(_calls(spark, export_dir), SEED, date_col="call_date")
+    path = table_path(job_root(spark, export_dir, "dirty_export"), "call_export.csv")
+    write_csv(damaged.orderBy("position").drop("position"), path)
+    return spark.read.option("header", True).schema(
+        "call_id string, rep_id string, hcp_id string, call_date string, channel string"
+    ).csv(path)
+
+
+def csv_export(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Write the clean calls as a CSV folder with a header; one row, rows_written."""
+    path = table_path(job_root(spark, export_dir, "csv_export"), "call_export.csv")
+    n = write_csv(_calls(spark, export_dir), path)
+    return spark.range(1).select(F.lit(n).cast("long").alias("rows_written"))
+
+
+# Loading
+
+
+def etl_full_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Replace the tables reps, hcps, calls and rx from the four exports."""
+    return refresh.etl_full_refresh(spark, export_dir, job_root(spark, export_dir, "tables"))
+
+
+def analysis_report(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Refresh the clean tables, then write the four analyses as tables."""
+    tables = job_root(spark, export_dir, "tables")
+    refresh.etl_full_refresh(spark, export_dir, tables).collect()
+    return refresh.analysis_report(spark, tables, job_root(spark, export_dir, "analysis"))
+
+
+def incremental_calls_load(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Load call_export batch by batch into the calls table; returns the table."""
+    return refresh.incremental_calls_load(
+        spark, read_export(spark, export_dir, "call_export"), job_root(spark, export_dir, "incremental")
+    )
+
+
+# Streaming
+
+
+def stream_calls_ingest(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Stream call_export into the clean calls table; returns the table."""
+    stream = ingest.read_export_stream(spark, export_dir, "call_export")
+    return ingest.ingest_calls(spark, stream, job_root(spark, export_dir, "stream_calls"))
+
+
+def stream_rx_ingest(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Stream rx_export into the clean rx table; returns the table."""
+    stream = ingest.read_export_stream(spark, export_dir, "rx_export")
+    return ingest.ingest_rx(spark, stream, job_root(spark, export_dir, "stream_rx"))
+
+
+def stream_monthly_call_counts(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Calls per HCP, month and channel, kept current from the call stream."""
+    root = job_root(spark, export_dir, "stream_counts")
+    stream = ingest.read_export_stream(spark, export_dir, "call_export")
+    ingest.ingest_calls(spark, stream, root, count_deltas=True)
+    return ingest.monthly_call_counts(spark, root)
+
 
-    return build(_reps(spark, export_dir), _hcps(spark, export_dir), _calls(spark, export_dir), _rx(spark, export_dir))
+def stream_channel_lift(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Channel lift kept current while calls and rx arrive as streams."""
+    calls = ingest.read_export_stream(spark, export_dir, "call_export")
+    rx = ingest.read_export_stream(spark, export_dir, "rx_export")
+    return ingest.ingest_for_lift(spark, calls, rx, job_root(spark, export_dir, "stream_lift"))

@@ -59,5 +59,8 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def source_tag(path: str) -> str:
-    """A short stable name for a source folder, to keep job state per source."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    """A short stable name for a source folder and library version, so that job
+    state is resumed only by the same code over the same source."""
+    from fieldforce import __version__
+
+    return hashlib.sha1(f"{os.path.abspath(path)}|{__version__}".encode()).hexdigest()[:12]
