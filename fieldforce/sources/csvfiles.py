@@ -20,12 +20,19 @@ def export_text(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> int:
     """Replace the CSV folder at `path` with `df` and return the data lines written.
 
-    Nulls become empty fields; the count is an observed metric of the write
-    itself, so the data is read once.
+    Nulls become empty fields and spaces around values are kept, so a read with
+    the export rules gives the same rows back. The count is an observed metric
+    of the write itself, so the data is computed once.
     """
     seen = Observation("csv_rows")
     observed = export_text(df).observe(seen, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").option("header", True).option("nullValue", "").option(
-        "emptyValue", '""'
-    ).csv(path)
+    (
+        observed.write.mode("overwrite")
+        .option("header", True)
+        .option("nullValue", "")
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return int(seen.get["rows"])

@@ -32,7 +32,13 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
         raise KeyError(f"unknown export {name!r}")
     path = export_path(folder, name)
     if path.endswith(".csv"):
-        text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        text = (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
         ordered = text.select(
             "*",
             F.col("_metadata.file_path").alias("__file"),
