@@ -48,7 +48,7 @@ def integer_value(c: Column | str) -> Column:
     """The number a text denotes, truncated toward zero, as a long.
 
     Works on the text so that ids above 2^53 stay exact and `41.0` equals `41`:
-    the integer part is cut off before the fraction. `-0.5` gives 0.
+    the integer part is the text before the point. `-0.5` gives 0. Text too
+    large for a long gives null.
     """
-    whole = F.regexp_extract(number_text(c), r"^([+-]?[0-9]+)", 1)
-    return F.when(whole != "", whole.try_cast("long"))
+    return F.substring_index(number_text(c), ".", 1).try_cast("long")

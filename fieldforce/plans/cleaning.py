@@ -26,31 +26,36 @@ from fieldforce.model import EXPORT_COLUMNS
 _ORDER = ["line_no"]
 
 
-def _first_lines(raw: DataFrame, key: str, null_keys: str = "collapse", export: str | None = None) -> DataFrame:
-    keyed = raw.withColumn("__key", integer_value(key))
-    text_cols = list(EXPORT_COLUMNS[export]) if export else None
-    return first_per_key(keyed, ["__key"], _ORDER, null_keys=null_keys, null_key_columns=text_cols)
+def _first_lines(typed: DataFrame, null_keys: str = "collapse", text_cols: list[str] | None = None) -> DataFrame:
+    """First line per `__key` of already typed lines.
 
-
-def _median_filled(df: DataFrame, text_col: str, method: str = "exact", accuracy: int = 10000) -> Column:
-    """Known values truncated, missing ones the truncated median (joined in as `median`)."""
-    return F.coalesce(integer_value(text_col), F.col("median").cast("long"))
+    Typing is row-wise, so doing it before the dedup gives the same rows while
+    the shuffle carries longs and dates instead of text.
+    """
+    return first_per_key(typed, ["__key"], _ORDER, null_keys=null_keys, null_key_columns=text_cols)
 
 
-def _with_median(df: DataFrame, text_col: str, method: str, accuracy: int) -> DataFrame:
-    stat = median_of(df, number_value(text_col), method, accuracy)
+def _with_median(df: DataFrame, value: Column, method: str, accuracy: int) -> DataFrame:
+    stat = median_of(df, value, method, accuracy)
     return df.crossJoin(F.broadcast(stat))
 
 
 def clean_reps(raw: DataFrame, median_method: str = "exact") -> DataFrame:
     """One row per rep; a missing quota becomes the median of the known quotas."""
-    first = _first_lines(raw, "rep_id")
-    filled = _with_median(first, "quarterly_quota", median_method, 10000)
-    return filled.select(
-        F.col("__key").alias("rep_id"),
+    typed = raw.select(
+        "line_no",
+        integer_value("rep_id").alias("__key"),
         present_text("rep_name").alias("rep_name"),
         present_text("region").alias("region"),
-        _median_filled(filled, "quarterly_quota").alias("quarterly_quota"),
+        integer_value("quarterly_quota").alias("__quota"),
+        number_value("quarterly_quota").alias("__quota_value"),
+    )
+    filled = _with_median(_first_lines(typed), F.col("__quota_value"), median_method, 10000)
+    return filled.select(
+        F.col("__key").alias("rep_id"),
+        "rep_name",
+        "region",
+        F.coalesce(F.col("__quota"), F.col("median").cast("long")).alias("quarterly_quota"),
     )
 
 
@@ -59,48 +64,79 @@ def clean_hcps(raw: DataFrame, median_method: str = "exact", accuracy: int = 100
 
     `median_method="approx"` fills with `percentile_approx` for very large tables.
     """
-    first = _first_lines(raw, "hcp_id")
-    filled = _with_median(first, "potential_score", median_method, accuracy)
-    return filled.select(
-        F.col("__key").alias("hcp_id"),
+    typed = raw.select(
+        "line_no",
+        integer_value("hcp_id").alias("__key"),
         F.coalesce(present_text("specialty"), F.lit("Unknown")).alias("specialty"),
         present_text("region").alias("region"),
-        _median_filled(filled, "potential_score").alias("potential_score"),
+        integer_value("potential_score").alias("__score"),
+        number_value("potential_score").alias("__score_value"),
         integer_value("assigned_rep_id").alias("assigned_rep_id"),
     )
+    filled = _with_median(_first_lines(typed), F.col("__score_value"), median_method, accuracy)
+    return filled.select(
+        F.col("__key").alias("hcp_id"),
+        "specialty",
+        "region",
+        F.coalesce(F.col("__score"), F.col("median").cast("long")).alias("potential_score"),
+        "assigned_rep_id",
+    )
+
 
+def typed_call_lines(raw: DataFrame, formats: tuple[str, ...] = DATE_FORMATS, keep_text: bool = False) -> DataFrame:
+    """Call lines with typed columns, `__key` (the call id) and `line_no`.
 
-def calls_from_first_lines(first: DataFrame, formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
-    """The typed calls of already deduplicated call lines; undated ones dropped."""
-    return first.select(
-        F.col("__key").alias("call_id"),
+    With `keep_text` the export text is kept too, for dedup of lines without an id.
+    """
+    text = [F.col(c).alias(f"__text_{c}") for c in EXPORT_COLUMNS["call_export"]] if keep_text else []
+    return raw.select(
+        "line_no",
+        integer_value("call_id").alias("__key"),
         integer_value("rep_id").alias("rep_id"),
         integer_value("hcp_id").alias("hcp_id"),
         parse_date("call_date", formats).alias("call_date"),
         F.coalesce(present_text("channel"), F.lit("unknown")).alias("channel"),
-    ).where(F.col("call_date").isNotNull())
+        *text,
+    )
+
+
+def calls_from_first_lines(first: DataFrame) -> DataFrame:
+    """The calls table from first lines per call id: undated calls dropped."""
+    return first.where(F.col("call_date").isNotNull()).select(
+        F.col("__key").alias("call_id"), "rep_id", "hcp_id", "call_date", "channel"
+    )
 
 
 def clean_calls(raw: DataFrame, null_keys: str = "collapse", formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
     """First line per call id, dates parsed, undated calls dropped.
 
     `null_keys="keep"` keeps distinct lines that lack an id instead of
-    collapsing them into one; only exact repeats among them are dropped.
+    collapsing them into one; only lines equal in every export text are dropped.
     """
-    first = _first_lines(raw, "call_id", null_keys, export="call_export")
-    return calls_from_first_lines(first, formats)
+    keep = null_keys == "keep"
+    typed = typed_call_lines(raw, formats, keep_text=keep)
+    text_cols = [f"__text_{c}" for c in EXPORT_COLUMNS["call_export"]] if keep else None
+    return calls_from_first_lines(_first_lines(typed, null_keys, text_cols))
 
 
-def rx_from_first_lines(first: DataFrame, formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
-    """The typed rx rows of already deduplicated rx lines; rows with no month dropped."""
-    return first.select(
-        F.col("__key").alias("rx_id"),
+def typed_rx_lines(raw: DataFrame, formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
+    """Rx lines with typed columns, `__key` (the rx id) and `line_no`."""
+    return raw.select(
+        "line_no",
+        integer_value("rx_id").alias("__key"),
         integer_value("hcp_id").alias("hcp_id"),
         present_text("product").alias("product"),
         parse_date("month", formats).alias("month"),
         F.coalesce(integer_value("trx"), F.lit(0).cast("long")).alias("trx"),
         F.coalesce(integer_value("nrx"), F.lit(0).cast("long")).alias("nrx"),
-    ).where(F.col("month").isNotNull())
+    )
+
+
+def rx_from_first_lines(first: DataFrame) -> DataFrame:
+    """The rx table from first lines per rx id: rows with no month dropped."""
+    return first.where(F.col("month").isNotNull()).select(
+        F.col("__key").alias("rx_id"), "hcp_id", "product", "month", "trx", "nrx"
+    )
 
 
 def clean_rx(raw: DataFrame, formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
@@ -108,7 +144,7 @@ def clean_rx(raw: DataFrame, formats: tuple[str, ...] = DATE_FORMATS) -> DataFra
 
     The month is the parsed day and is not moved to the first of the month.
     """
-    return rx_from_first_lines(_first_lines(raw, "rx_id"), formats)
+    return rx_from_first_lines(_first_lines(typed_rx_lines(raw, formats)))
 
 
 def clean_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:

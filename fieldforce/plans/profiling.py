@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldforce.functions.dates import DATE_FORMATS, parse_date, utc_day
-from fieldforce.functions.values import NULL_TOKENS, integer_value, number_text, number_value
+from fieldforce.functions.values import NULL_TOKENS, integer_value, number_value
 from fieldforce.model import EXPORT_COLUMNS, PRIMARY_KEYS, REFERENCES
 from fieldforce.operators.dedup import first_per_key
 from fieldforce.plans.cleaning import CLEAN_TABLES_CTES as _CTES
@@ -31,13 +31,14 @@ def median_fill_values(rep_export: DataFrame, hcp_export: DataFrame) -> DataFram
         ("reps", rep_export, "rep_id", "quarterly_quota"),
         ("hcps", hcp_export, "hcp_id", "potential_score"),
     ):
-        first = first_per_key(raw.withColumn("__key", integer_value(key)), ["__key"], ["line_no"])
-        known = number_text(col).isNotNull()
+        typed = raw.select("line_no", integer_value(key).alias("__key"), number_value(col).alias("__value"))
+        first = first_per_key(typed, ["__key"], ["line_no"])
+        known = F.col("__value").isNotNull()
         rows.append(
             first.agg(
                 F.count_if(known).alias("known_rows"),
                 F.count_if(~known).alias("filled_rows"),
-                F.median(number_value(col)).alias("median"),
+                F.median("__value").alias("median"),
             ).select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "*")
         )
     return _union(rows)

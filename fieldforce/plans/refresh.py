@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from fieldforce.model import EXPORT_OF_TABLE
 from fieldforce.operators.dedup import first_per_key
 from fieldforce.plans import callplan, cleaning, incentives, rxtrends, segmentation
-from fieldforce.functions.values import integer_value
 from fieldforce.sources.exports import read_exports
 from fieldforce.sources.tables import conform, load_table, save_table, same_place, table_path
 
@@ -90,14 +89,15 @@ def load_first_lines(
     lines: DataFrame,
     batch: int,
     root: str,
-    key: str,
     state: str,
     table: str,
-    typed: Callable[[DataFrame], DataFrame],
+    typed_lines: Callable[[DataFrame], DataFrame],
+    table_rows: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Load the lines of one batch into `table` under `root`, first line per key.
 
-    The first line per key of the batch (smallest `line_no`; null keys are one
+    `typed_lines` types the lines and names their key `__key`; `table_rows`
+    turns first lines into table rows. The first line per key of the batch (smallest `line_no`; null keys are one
     key) is kept only when no earlier batch had that key. It goes to the state
     table `state` even when it is unusable, so a later line never revives the
     key; its typed row goes to `table`. Both are written into the batch's own
@@ -105,7 +105,7 @@ def load_first_lines(
     replaces that partition instead of adding to it. Returns the batch's new
     typed rows as stored.
     """
-    first = first_per_key(lines.withColumn("__key", integer_value(key)), ["__key"], ["line_no"])
+    first = first_per_key(typed_lines(lines), ["__key"], ["line_no"])
     state_path = table_path(root, state)
     if path_exists(spark, state_path):
         seen = spark.read.parquet(state_path).where(F.col("batch") < F.lit(batch)).select(F.col("__key").alias("__seen"))
@@ -116,7 +116,7 @@ def load_first_lines(
     )
     new_lines = spark.read.parquet(state_path).where(F.col("batch") == F.lit(batch))
     table_path_ = table_path(root, table)
-    typed(new_lines).withColumn("batch", F.lit(batch)).write.mode("overwrite").options(**dynamic).partitionBy(
+    table_rows(new_lines).withColumn("batch", F.lit(batch)).write.mode("overwrite").options(**dynamic).partitionBy(
         "batch"
     ).parquet(table_path_)
     return spark.read.parquet(table_path_).where(F.col("batch") == F.lit(batch)).drop("batch")
@@ -124,12 +124,16 @@ def load_first_lines(
 
 def load_call_batch(spark: SparkSession, lines: DataFrame, batch: int, root: str) -> DataFrame:
     """One batch of call lines into table `calls` under `root`."""
-    return load_first_lines(spark, lines, batch, root, "call_id", "call_first_lines", "calls", cleaning.calls_from_first_lines)
+    return load_first_lines(
+        spark, lines, batch, root, "call_first_lines", "calls", cleaning.typed_call_lines, cleaning.calls_from_first_lines
+    )
 
 
 def load_rx_batch(spark: SparkSession, lines: DataFrame, batch: int, root: str) -> DataFrame:
     """One batch of rx lines into table `rx` under `root`."""
-    return load_first_lines(spark, lines, batch, root, "rx_id", "rx_first_lines", "rx", cleaning.rx_from_first_lines)
+    return load_first_lines(
+        spark, lines, batch, root, "rx_first_lines", "rx", cleaning.typed_rx_lines, cleaning.rx_from_first_lines
+    )
 
 
 def incremental_calls_load(spark: SparkSession, call_export: DataFrame, root: str) -> DataFrame:
