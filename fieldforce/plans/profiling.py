@@ -153,8 +153,10 @@ def key_integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
         )
     for table, column, target, target_key in REFERENCES:
         keys = tables[target].select(F.col(target_key).alias(column)).where(F.col(column).isNotNull()).distinct()
-        orphans = tables[table].where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-        parts.append(_check(table, column, "orphan", F.count(F.lit(1)), orphans))
+        # count per value first: a hot account reaches the anti join as one row
+        values = tables[table].where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
+        orphans = values.join(keys, column, "left_anti")
+        parts.append(_check(table, column, "orphan", F.coalesce(F.sum("__n"), F.lit(0).cast("long")), orphans))
     return _union(parts)
 
 
