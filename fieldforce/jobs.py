@@ -19,7 +19,7 @@ from fieldforce.plans.planning import set_quotas as _set_quotas
 from fieldforce.plans.scorecard import rep_scorecard as _rep_scorecard
 from fieldforce.sources.csvfiles import write_csv
 from fieldforce.sources.exports import read_export, read_exports
-from fieldforce.sources.tables import job_root, table_path
+from fieldforce.sources.tables import claim_root, job_root, table_path
 from fieldforce.streaming import ingest
 
 SEED = 42
@@ -314,7 +314,7 @@ def dirty_export(spark: SparkSession, export_dir: str) -> DataFrame:
     """The clean calls damaged like a CRM export and written as CSV; returns the
     written rows as read back from the CSV folder."""
     damaged = faults.dirty_export(_calls(spark, export_dir), SEED, date_col="call_date")
-    path = table_path(job_root(spark, export_dir, "dirty_export"), "call_export.csv")
+    path = table_path(claim_root(spark, job_root(spark, export_dir, "dirty_export")), "call_export.csv")
     write_csv(damaged.orderBy("position").drop("position"), path)
     return spark.read.option("header", True).schema(
         "call_id string, rep_id string, hcp_id string, call_date string, channel string"
@@ -323,7 +323,7 @@ def dirty_export(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def csv_export(spark: SparkSession, export_dir: str) -> DataFrame:
     """Write the clean calls as a CSV folder with a header; one row, rows_written."""
-    path = table_path(job_root(spark, export_dir, "csv_export"), "call_export.csv")
+    path = table_path(claim_root(spark, job_root(spark, export_dir, "csv_export")), "call_export.csv")
     n = write_csv(_calls(spark, export_dir), path)
     return spark.range(1).select(F.lit(n).cast("long").alias("rows_written"))
 

@@ -13,7 +13,7 @@ from fieldforce.model import EXPORT_OF_TABLE
 from fieldforce.operators.dedup import first_per_key
 from fieldforce.plans import callplan, cleaning, incentives, rxtrends, segmentation
 from fieldforce.sources.exports import read_exports
-from fieldforce.sources.tables import conform, load_table, save_table, same_place, table_path
+from fieldforce.sources.tables import claim_root, conform, load_table, path_exists, save_table, same_place, table_path
 
 CLEANERS = {
     "reps": cleaning.clean_reps,
@@ -50,6 +50,7 @@ def analysis_report(spark: SparkSession, tables_root: str, out_root: str) -> Dat
     the clean tables under `tables_root`, replace each as a table under
     `out_root` (with the top five reps beside them), and return the row count of
     each written table."""
+    claim_root(spark, out_root)
     t = {name: load_table(spark, tables_root, name) for name in CLEANERS}
     payouts = incentives.incentive_payout(t["reps"], t["hcps"], t["rx"])
     results = {
@@ -78,12 +79,6 @@ def analysis_report(spark: SparkSession, tables_root: str, out_root: str) -> Dat
 LOADED = "loaded_batches"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` exists on the file system the session uses for it."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def load_first_lines(
     spark: SparkSession,
     lines: DataFrame,
@@ -106,7 +101,7 @@ def load_first_lines(
     typed rows as stored.
     """
     first = first_per_key(typed_lines(lines), ["__key"], ["line_no"])
-    state_path = table_path(root, state)
+    state_path = table_path(claim_root(spark, root), state)
     if path_exists(spark, state_path):
         seen = spark.read.parquet(state_path).where(F.col("batch") < F.lit(batch)).select(F.col("__key").alias("__seen"))
         first = first.join(seen, first["__key"].eqNullSafe(seen["__seen"]), "left_anti")
@@ -145,7 +140,7 @@ def incremental_calls_load(spark: SparkSession, call_export: DataFrame, root: st
     written, so a stopped run resumes at the first unrecorded batch and redoes
     at most that one. Only batch ids reach the driver.
     """
-    loaded_path = table_path(root, LOADED)
+    loaded_path = table_path(claim_root(spark, root), LOADED)
     done = set()
     if path_exists(spark, loaded_path):
         done = {r["batch"] for r in spark.read.parquet(loaded_path).collect()}

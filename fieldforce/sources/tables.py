@@ -24,6 +24,39 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+ROOT_MARKER = "_fieldforce_root"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when `path` exists on the file system the session uses for it."""
+    jpath, fs = _fs_path(spark, path)
+    return fs.exists(jpath)
+
+
+def claim_root(spark: SparkSession, root: str) -> str:
+    """Make `root` a folder of fieldforce tables, or check that it already is.
+
+    Replacing a table deletes what is stored at its path, so tables are only
+    written under a root that carries the library's marker. A folder that
+    already exists without the marker is never written into.
+    """
+    marker = table_path(root, ROOT_MARKER)
+    if path_exists(spark, marker):
+        return root
+    jroot, fs = _fs_path(spark, root)
+    if fs.exists(jroot) and len(fs.listStatus(jroot)) > 0:
+        raise ValueError(f"{root} exists and holds no fieldforce tables; choose an empty or new folder")
+    jmarker, _ = _fs_path(spark, marker)
+    fs.mkdirs(jroot)
+    fs.create(jmarker, True).close()
+    return root
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select and cast a frame to the declared schema of table `name`."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
@@ -31,9 +64,9 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 def save_table(df: DataFrame, root: str, name: str, database: str | None = None) -> DataFrame:
     """Replace table `name` under `root` with `df` and return the stored table."""
-    path = table_path(root, name)
-    df.write.mode("overwrite").parquet(path)
     spark = df.sparkSession
+    path = table_path(claim_root(spark, root), name)
+    df.write.mode("overwrite").parquet(path)
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet LOCATION '{path}'")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldforce.model import export_schema
 from fieldforce.plans import refresh, rxtrends
-from fieldforce.sources.tables import table_path
+from fieldforce.sources.tables import claim_root, path_exists, table_path
 
 COUNT_DELTAS = "call_count_deltas"
 
@@ -65,7 +65,7 @@ def ingest_calls(spark: SparkSession, stream: DataFrame, root: str, count_deltas
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("batch").parquet(table_path(root, COUNT_DELTAS))
 
-    _run(stream, handle, table_path(root, "_checkpoint_calls"))
+    _run(stream, handle, table_path(claim_root(spark, root), "_checkpoint_calls"))
     return refresh.stored_calls(spark, root)
 
 
@@ -75,13 +75,13 @@ def ingest_rx(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     def handle(batch: DataFrame, epoch: int) -> None:
         refresh.load_rx_batch(spark, batch, epoch, root)
 
-    _run(stream, handle, table_path(root, "_checkpoint_rx"))
+    _run(stream, handle, table_path(claim_root(spark, root), "_checkpoint_rx"))
     return refresh.stored_rx(spark, root)
 
 
 def monthly_call_counts(spark: SparkSession, root: str) -> DataFrame:
     """Calls per (HCP, month, channel) from the stored per-batch deltas."""
-    if not refresh.path_exists(spark, table_path(root, COUNT_DELTAS)):
+    if not path_exists(spark, table_path(root, COUNT_DELTAS)):
         return spark.createDataFrame([], "hcp_id long, month date, channel string, calls long")
     return (
         spark.read.parquet(table_path(root, COUNT_DELTAS))

@@ -24,7 +24,10 @@ def table(spark, name, rows):
 
 
 def small_tables(spark):
-    """The small clean dataset of hand-worked cases: 4 reps, 5 HCPs, 8 rx rows, 12 calls."""
+    """The small clean dataset of hand-worked cases: 4 reps, 5 HCPs, 8 rx rows, 12 calls.
+
+    All names and ids are made up for the tests.
+    """
     reps = table(
         spark,
         "reps",

@@ -17,6 +17,7 @@ def test_first_line_per_key_collapses_null_keys(spark):
 
 
 def test_clean_reps_median_after_dedup(spark):
+    # made-up rep lines, with a repeated line and a missing quota
     raw = export_frame(
         spark,
         "rep_export",
@@ -27,6 +28,7 @@ def test_clean_reps_median_after_dedup(spark):
 
 
 def test_clean_reps_keeps_text_and_null_quota_when_none_known(spark):
+    # made-up names with padding and Unicode
     raw = export_frame(spark, "rep_export", [("7", " Zoë  ", "west ", None), ("8", None, None, "n/a")])
     rows = sorted(cleaning.clean_reps(raw).collect())
     assert [tuple(r) for r in rows] == [(7, " Zoë  ", "west ", None), (8, None, None, None)]
@@ -55,6 +57,7 @@ def test_clean_hcps_median_truncates_and_labels(spark):
 
 
 def test_clean_calls_first_line_wins_even_when_undated(spark):
+    # made-up call lines with deliberately dirty ids, dates and channels
     raw = export_frame(
         spark,
         "call_export",

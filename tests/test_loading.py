@@ -95,3 +95,15 @@ def test_csv_round_trip(spark, scratch_dir):
     assert header == "call_id,rep_id,hcp_id,call_date,channel"
     back = cleaning.clean_calls(read_export(spark, folder, "call_export"))
     assert sorted(back.collect(), key=str) == sorted(calls.collect(), key=str)
+
+
+def test_tables_are_never_written_into_a_foreign_folder(spark, scratch_dir):
+    import pytest
+
+    foreign = os.path.join(scratch_dir, "someone_elses")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "notes.txt"), "w") as fh:
+        fh.write("keep me")
+    with pytest.raises(ValueError):
+        refresh.etl_full_refresh(spark, data_dir("sf0.001"), foreign)
+    assert os.listdir(foreign) == ["notes.txt"]
