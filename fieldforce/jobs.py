@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldforce.operators import faults
-from fieldforce.plans import callplan, cleaning, incentives, profiling, refresh, rxtrends, segmentation
+from fieldforce.plans import callplan, cleaning, coverage, incentives, profiling, refresh, rxtrends, segmentation
 from fieldforce.plans.planning import assign_territories as _assign_territories
 from fieldforce.plans.planning import set_quotas as _set_quotas
 from fieldforce.plans.scorecard import rep_scorecard as _rep_scorecard
@@ -102,6 +102,17 @@ def segment_summary(spark: SparkSession, export_dir: str) -> DataFrame:
 # Call planning
 
 
+def segment_call_gap(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per segment (maintain, grow, other): HCPs, calls and the under-served share."""
+    labelled = segmentation.segment_labels(hcp_segmentation(spark, export_dir))
+    return coverage.segment_call_gap(labelled, _calls(spark, export_dir))
+
+
+def channel_mix_by_decile(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per potential decile and channel: calls and share of the decile's calls."""
+    return coverage.channel_mix_by_decile(_hcps(spark, export_dir), _calls(spark, export_dir))
+
+
 def call_plan_gap(spark: SparkSession, export_dir: str) -> DataFrame:
     """Per potential decile, HCPs called fewer times than the decile's target."""
     return callplan.call_plan_gap(_hcps(spark, export_dir), _calls(spark, export_dir))

@@ -3,7 +3,7 @@
 import pytest
 
 from fieldforce import jobs
-from fieldforce.plans import callplan, cleaning, incentives, profiling, rxtrends, scorecard, segmentation
+from fieldforce.plans import callplan, cleaning, coverage, incentives, profiling, rxtrends, scorecard, segmentation
 
 from tests.oracle import data_dir, diff
 
@@ -46,6 +46,8 @@ CASES = {
     "export_missing_profile": profiling.EXPORT_MISSING_PROFILE_SQL,
     "late_arrivals_report": profiling.LATE_ARRIVALS_REPORT_SQL,
     "key_integrity_report": profiling.KEY_INTEGRITY_REPORT_SQL,
+    "segment_call_gap": coverage.SEGMENT_CALL_GAP_SQL,
+    "channel_mix_by_decile": coverage.CHANNEL_MIX_BY_DECILE_SQL,
 }
 
 
