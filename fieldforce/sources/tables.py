@@ -91,3 +91,9 @@ def load_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def same_place(a: str, b: str) -> bool:
     return os.path.abspath(a.replace("file:", "")) == os.path.abspath(b.replace("file:", ""))
+
+
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Register each table as a temporary view under its name, for ad-hoc SQL."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
