@@ -158,7 +158,7 @@ def clean_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 # DuckDB statement of the cleaning rules over views named like the exports. The
-# analyses' reference SQL starts from these common table expressions.
+# analyses' DuckDB statements start from these common table expressions.
 _MISSING = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan')"
 
 

@@ -160,7 +160,8 @@ def key_integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-# Reference SQL (DuckDB) over views named like the exports.
+# The same results stated in DuckDB SQL over views named like the exports;
+# the tests compare each job with its statement.
 _NUM = "regexp_full_match({c}, '[+-]?[0-9]+(\\.[0-9]+)?')"
 _INT = "CASE WHEN " + _NUM + " THEN TRY_CAST(regexp_extract({c}, '^([+-]?[0-9]+)', 1) AS BIGINT) END"
 _TOKENS = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan')"

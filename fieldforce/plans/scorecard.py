@@ -39,7 +39,8 @@ def rep_scorecard(reps: DataFrame, hcps: DataFrame, calls: DataFrame, rx: DataFr
     )
 
 
-# Reference SQL (DuckDB) over views named like the exports.
+# The same results stated in DuckDB SQL over views named like the exports;
+# the tests compare each job with its statement.
 REP_SCORECARD_SQL = f"""WITH {call_targets_ctes_sql()},
 {ATTAINMENT_CTES_BODY},
 panel AS (

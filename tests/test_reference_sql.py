@@ -1,4 +1,4 @@
-"""Each job against its reference SQL in DuckDB, on the sf0.01 exports and the odd copy."""
+"""Each job against its DuckDB statement, on the sf0.01 exports and the odd copy."""
 
 import pytest
 
@@ -52,13 +52,13 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name):
+def test_job_matches_its_sql(spark, name):
     folder = data_dir("sf0.01")
     assert diff(getattr(jobs, name)(spark, folder), CASES[name], folder) is None
 
 
 @pytest.mark.parametrize("name", ["clean_calls", "clean_rx", "hcp_segmentation", "channel_lift", "incentive_payout", "export_duplicate_profile"])
-def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_job_matches_its_sql_on_odd_rows(spark, data_root, name):
     folder = f"{data_root}/odd"
     assert diff(getattr(jobs, name)(spark, folder), CASES[name], folder) is None
 
