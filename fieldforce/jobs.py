@@ -48,22 +48,22 @@ def _rx(spark: SparkSession, d: str) -> DataFrame:
 
 def clean_reps(spark: SparkSession, export_dir: str) -> DataFrame:
     """Typed reps: one row per rep, quota median-filled."""
-    return _reps(spark, export_dir)
+    return cleaning.clean_reps(read_export(spark, export_dir, "rep_export"), dedup="aggregate")
 
 
 def clean_hcps(spark: SparkSession, export_dir: str) -> DataFrame:
     """Typed HCPs: one row per HCP, score median-filled, specialty labelled."""
-    return _hcps(spark, export_dir)
+    return cleaning.clean_hcps(read_export(spark, export_dir, "hcp_export"), dedup="aggregate")
 
 
 def clean_calls(spark: SparkSession, export_dir: str) -> DataFrame:
     """Typed calls: first line per call id, dates parsed, undated calls dropped."""
-    return _calls(spark, export_dir)
+    return cleaning.clean_calls(read_export(spark, export_dir, "call_export"), dedup="aggregate")
 
 
 def clean_rx(spark: SparkSession, export_dir: str) -> DataFrame:
     """Typed monthly prescriptions: first line per rx id, month parsed, counts zero-filled."""
-    return _rx(spark, export_dir)
+    return cleaning.clean_rx(read_export(spark, export_dir, "rx_export"), dedup="aggregate")
 
 
 def dedup_calls_keep_null_ids(spark: SparkSession, export_dir: str) -> DataFrame:

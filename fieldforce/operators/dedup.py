@@ -4,34 +4,52 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_FIRST = "__first"
 _RN = "__first_rank"
 
 
 def first_per_key(
     df: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[Column | str],
+    order_by: Sequence[str],
     null_keys: str = "collapse",
     null_key_columns: Sequence[str] | None = None,
+    method: str = "window",
 ) -> DataFrame:
-    """Rows that come first, by `order_by`, among rows with equal keys.
+    """Rows that come first, by the ascending columns `order_by`, among rows with
+    equal keys.
 
-    With `null_keys="collapse"` all rows whose key is null form one key, as a
-    null-safe group. With `"keep"`, rows with a null key are deduplicated only
-    against rows equal in every column of `null_key_columns` (nulls equal).
+    With `null_keys="collapse"` all rows whose key is null form one key. With
+    `"keep"`, rows with a null key are deduplicated only against rows equal in
+    every column of `null_key_columns` (nulls equal).
 
-    The filter on `row_number() == 1` lets Spark plan a partial window group
-    limit before the shuffle, so each map task sends at most one row per key:
-    a key that holds a third of all rows still costs one row per task.
+    Both methods send at most one row per key from each map task, so a key that
+    holds a third of all rows costs one row per task:
+
+    * `"window"` filters on `row_number() == 1`, which Spark plans as a partial
+      group limit before the shuffle. Columns that later steps drop are pruned
+      through it, down to the scan.
+    * `"aggregate"` takes the minimum of a struct that leads with the order
+      columns, a hash-partial aggregate with no sort; about twice as fast, but
+      it carries every column, so it suits steps that keep them all, such as
+      loading a table. Rows equal in the order columns are broken by the
+      remaining columns.
     """
-    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    order = list(order_by)
 
     def keep_first(frame: DataFrame, part: Sequence[str]) -> DataFrame:
-        w = Window.partitionBy(*part).orderBy(*order)
-        return frame.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
+        if method == "window":
+            w = Window.partitionBy(*part).orderBy(*[F.col(c).asc() for c in order])
+            return frame.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
+        if method != "aggregate":
+            raise ValueError(f"method must be 'window' or 'aggregate', not {method!r}")
+        rest = [c for c in frame.columns if c not in part and c not in order]
+        first = frame.groupBy(*part).agg(F.min(F.struct(*order, *rest)).alias(_FIRST))
+        fields = [F.col(_FIRST).getField(c).alias(c) for c in order + rest]
+        return first.select(*part, *fields).select(*frame.columns)
 
     if null_keys == "collapse":
         return keep_first(df, keys)
@@ -42,5 +60,5 @@ def first_per_key(
         any_null = any_null | F.col(k).isNull()
     cols = list(null_key_columns or df.columns)
     keyed = keep_first(df.where(~any_null), keys)
-    unkeyed = keep_first(df.where(any_null), cols)
+    unkeyed = keep_first(df.where(any_null), [c for c in cols if c not in order])
     return keyed.unionByName(unkeyed)

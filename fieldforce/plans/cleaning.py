@@ -26,13 +26,17 @@ from fieldforce.model import EXPORT_COLUMNS
 _ORDER = ["line_no"]
 
 
-def _first_lines(typed: DataFrame, null_keys: str = "collapse", text_cols: list[str] | None = None) -> DataFrame:
+def _first_lines(
+    typed: DataFrame, null_keys: str = "collapse", text_cols: list[str] | None = None, dedup: str = "window"
+) -> DataFrame:
     """First line per `__key` of already typed lines.
 
     Typing is row-wise, so doing it before the dedup gives the same rows while
-    the shuffle carries longs and dates instead of text.
+    the shuffle carries longs and dates instead of text. `dedup` picks the
+    method of `first_per_key`: `window` lets later steps prune columns,
+    `aggregate` is faster when every column is kept.
     """
-    return first_per_key(typed, ["__key"], _ORDER, null_keys=null_keys, null_key_columns=text_cols)
+    return first_per_key(typed, ["__key"], _ORDER, null_keys=null_keys, null_key_columns=text_cols, method=dedup)
 
 
 def _with_median(df: DataFrame, value: Column, method: str, accuracy: int) -> DataFrame:
@@ -40,7 +44,7 @@ def _with_median(df: DataFrame, value: Column, method: str, accuracy: int) -> Da
     return df.crossJoin(F.broadcast(stat))
 
 
-def clean_reps(raw: DataFrame, median_method: str = "exact") -> DataFrame:
+def clean_reps(raw: DataFrame, median_method: str = "exact", dedup: str = "window") -> DataFrame:
     """One row per rep; a missing quota becomes the median of the known quotas."""
     typed = raw.select(
         "line_no",
@@ -50,7 +54,7 @@ def clean_reps(raw: DataFrame, median_method: str = "exact") -> DataFrame:
         integer_value("quarterly_quota").alias("__quota"),
         number_value("quarterly_quota").alias("__quota_value"),
     )
-    filled = _with_median(_first_lines(typed), F.col("__quota_value"), median_method, 10000)
+    filled = _with_median(_first_lines(typed, dedup=dedup), F.col("__quota_value"), median_method, 10000)
     return filled.select(
         F.col("__key").alias("rep_id"),
         "rep_name",
@@ -59,7 +63,9 @@ def clean_reps(raw: DataFrame, median_method: str = "exact") -> DataFrame:
     )
 
 
-def clean_hcps(raw: DataFrame, median_method: str = "exact", accuracy: int = 10000) -> DataFrame:
+def clean_hcps(
+    raw: DataFrame, median_method: str = "exact", accuracy: int = 10000, dedup: str = "window"
+) -> DataFrame:
     """One row per HCP; score median-filled, missing specialty labelled `Unknown`.
 
     `median_method="approx"` fills with `percentile_approx` for very large tables.
@@ -73,7 +79,7 @@ def clean_hcps(raw: DataFrame, median_method: str = "exact", accuracy: int = 100
         number_value("potential_score").alias("__score_value"),
         integer_value("assigned_rep_id").alias("assigned_rep_id"),
     )
-    filled = _with_median(_first_lines(typed), F.col("__score_value"), median_method, accuracy)
+    filled = _with_median(_first_lines(typed, dedup=dedup), F.col("__score_value"), median_method, accuracy)
     return filled.select(
         F.col("__key").alias("hcp_id"),
         "specialty",
@@ -107,7 +113,9 @@ def calls_from_first_lines(first: DataFrame) -> DataFrame:
     )
 
 
-def clean_calls(raw: DataFrame, null_keys: str = "collapse", formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
+def clean_calls(
+    raw: DataFrame, null_keys: str = "collapse", formats: tuple[str, ...] = DATE_FORMATS, dedup: str = "window"
+) -> DataFrame:
     """First line per call id, dates parsed, undated calls dropped.
 
     `null_keys="keep"` keeps distinct lines that lack an id instead of
@@ -116,7 +124,7 @@ def clean_calls(raw: DataFrame, null_keys: str = "collapse", formats: tuple[str,
     keep = null_keys == "keep"
     typed = typed_call_lines(raw, formats, keep_text=keep)
     text_cols = [f"__text_{c}" for c in EXPORT_COLUMNS["call_export"]] if keep else None
-    return calls_from_first_lines(_first_lines(typed, null_keys, text_cols))
+    return calls_from_first_lines(_first_lines(typed, null_keys, text_cols, dedup))
 
 
 def typed_rx_lines(raw: DataFrame, formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
@@ -139,21 +147,21 @@ def rx_from_first_lines(first: DataFrame) -> DataFrame:
     )
 
 
-def clean_rx(raw: DataFrame, formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
+def clean_rx(raw: DataFrame, formats: tuple[str, ...] = DATE_FORMATS, dedup: str = "window") -> DataFrame:
     """First line per rx id, month parsed as stored, counts zero-filled.
 
     The month is the parsed day and is not moved to the first of the month.
     """
-    return rx_from_first_lines(_first_lines(typed_rx_lines(raw, formats)))
+    return rx_from_first_lines(_first_lines(typed_rx_lines(raw, formats), dedup=dedup))
 
 
-def clean_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def clean_all(raw: dict[str, DataFrame], dedup: str = "window") -> dict[str, DataFrame]:
     """The four typed tables from the four raw exports."""
     return {
-        "reps": clean_reps(raw["rep_export"]),
-        "hcps": clean_hcps(raw["hcp_export"]),
-        "calls": clean_calls(raw["call_export"]),
-        "rx": clean_rx(raw["rx_export"]),
+        "reps": clean_reps(raw["rep_export"], dedup=dedup),
+        "hcps": clean_hcps(raw["hcp_export"], dedup=dedup),
+        "calls": clean_calls(raw["call_export"], dedup=dedup),
+        "rx": clean_rx(raw["rx_export"], dedup=dedup),
     }
 
 

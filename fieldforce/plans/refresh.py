@@ -36,7 +36,7 @@ def etl_full_refresh(spark: SparkSession, export_dir: str, root: str, database:
     rows = []
     for name, clean in CLEANERS.items():
         export = raw[EXPORT_OF_TABLE[name]]
-        stored = save_table(conform(clean(export), name), root, name, database)
+        stored = save_table(conform(clean(export, dedup="aggregate"), name), root, name, database)
         rows.append(
             export.agg(F.count(F.lit(1)).alias("lines_read"))
             .crossJoin(stored.agg(F.count(F.lit(1)).alias("rows_written")))
@@ -100,7 +100,7 @@ def load_first_lines(
     replaces that partition instead of adding to it. Returns the batch's new
     typed rows as stored.
     """
-    first = first_per_key(typed_lines(lines), ["__key"], ["line_no"])
+    first = first_per_key(typed_lines(lines), ["__key"], ["line_no"], method="aggregate")
     state_path = table_path(claim_root(spark, root), state)
     if path_exists(spark, state_path):
         seen = spark.read.parquet(state_path).where(F.col("batch") < F.lit(batch)).select(F.col("__key").alias("__seen"))
