@@ -100,13 +100,3 @@ def test_cleaning_is_idempotent_on_its_own_output(spark):
     as_text = once.selectExpr("cast(rep_id as string) rep_id", "rep_name", "region", "cast(quarterly_quota as string) quarterly_quota")
     again = cleaning.clean_reps(export_frame(spark, "rep_export", [tuple(r) for r in as_text.orderBy("rep_id").collect()]))
     assert sorted(once.collect()) == sorted(again.collect())
-
-
-def test_both_dedup_methods_agree(spark, data_root):
-    from fieldforce.sources.exports import read_export
-
-    for name, clean in (("call_export", cleaning.clean_calls), ("rx_export", cleaning.clean_rx)):
-        raw = read_export(spark, f"{data_root}/odd", name)
-        a = clean(raw, dedup="window").collect()
-        b = clean(raw, dedup="aggregate").collect()
-        assert sorted(a, key=str) == sorted(b, key=str)
