@@ -1,4 +1,4 @@
-"""Filling missing measures with a statistic of the known ones."""
+"""Statistics used to fill missing measures: the median of the known values."""
 
 from __future__ import annotations
 
@@ -22,20 +22,3 @@ def median_of(df: DataFrame, value: Column | str, method: str = "exact", accurac
     else:
         raise ValueError(f"method must be 'exact' or 'approx', not {method!r}")
     return df.agg(stat.alias("median"))
-
-
-def fill_with_median(
-    df: DataFrame,
-    value: str,
-    out: str,
-    method: str = "exact",
-    accuracy: int = 10000,
-) -> DataFrame:
-    """Add `out`: `value` where known, else the median of the known values.
-
-    The one-row statistic is broadcast, so filling costs no shuffle.
-    """
-    stat = median_of(df, value, method, accuracy)
-    return df.crossJoin(F.broadcast(stat)).withColumn(out, F.coalesce(F.col(value), F.col("median"))).drop(
-        "median"
-    )

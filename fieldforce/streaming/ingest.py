@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldforce.functions.dates import month_start
+
 from fieldforce.model import export_schema
 from fieldforce.plans import refresh, rxtrends
 from fieldforce.sources.tables import claim_root, path_exists, table_path
@@ -58,7 +60,7 @@ def ingest_calls(spark: SparkSession, stream: DataFrame, root: str, count_deltas
     def handle(batch: DataFrame, epoch: int) -> None:
         new = refresh.load_call_batch(spark, batch, epoch, root)
         if count_deltas:
-            delta = new.groupBy("hcp_id", F.trunc("call_date", "month").alias("month"), "channel").agg(
+            delta = new.groupBy("hcp_id", month_start("call_date").alias("month"), "channel").agg(
                 F.count(F.lit(1)).alias("calls")
             )
             delta.withColumn("batch", F.lit(epoch)).write.mode("overwrite").option(

@@ -107,3 +107,27 @@ def test_tables_are_never_written_into_a_foreign_folder(spark, scratch_dir):
     with pytest.raises(ValueError):
         refresh.etl_full_refresh(spark, data_dir("sf0.001"), foreign)
     assert os.listdir(foreign) == ["notes.txt"]
+
+
+def test_define_tables_creates_empty_typed_tables(spark, scratch_dir):
+    from fieldforce.model import SCHEMAS
+    from fieldforce.sources.tables import define_tables, load_tables
+
+    root = os.path.join(scratch_dir, "defined")
+    define_tables(spark, root)
+    for name, df in load_tables(spark, root).items():
+        assert df.count() == 0
+        assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in SCHEMAS[name]]
+
+
+def test_rerunning_a_batch_replaces_it(spark, scratch_dir):
+    src = data_dir("sf0.001")
+    export = read_export(spark, src, "call_export")
+    root = os.path.join(scratch_dir, "rerun")
+    first_batch = export.select("exported_at").distinct().orderBy("exported_at").first()[0]
+    lines = export.where(F.col("exported_at") == first_batch)
+    once = refresh.load_call_batch(spark, lines, 0, root).collect()
+    again = refresh.load_call_batch(spark, lines, 0, root).collect()
+    stored = refresh.stored_calls(spark, root).collect()
+    assert sorted(once, key=str) == sorted(again, key=str) == sorted(stored, key=str)
+    assert len(stored) == cleaning.clean_calls(lines).count()
