@@ -142,21 +142,32 @@ def _check(table: str, column: str, check: str, bad: Column, frame: DataFrame) -
 
 
 def key_integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Null, repeated and orphan keys of the clean tables against their declared keys."""
+    """Null, repeated and orphan keys of the clean tables against their declared keys.
+
+    Each table is counted once per distinct combination of its key columns; the
+    primary-key and reference checks all derive from that one aggregate, so a
+    fact table is read and shuffled once, and a hot account reaches the anti
+    joins as a single counted row.
+    """
+    key_cols = {t: [k] for t, k in PRIMARY_KEYS.items()}
+    for table, column, _, _ in REFERENCES:
+        key_cols[table].append(column)
+    combos = {t: tables[t].groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")) for t, cols in key_cols.items()}
+    zero = F.lit(0).cast("long")
     parts = []
+    per_key = {}
     for table, key in PRIMARY_KEYS.items():
-        df = tables[table]
-        parts.append(_check(table, key, "null", F.count_if(F.col(key).isNull()), df))
-        counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-        parts.append(
-            _check(table, key, "repeated", F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0).cast("long")), counts)
-        )
+        counts = combos[table].groupBy(key).agg(F.sum("__n").alias("__n"))
+        per_key[table] = counts
+        present = F.col(key).isNotNull()
+        parts.append(_check(table, key, "null", F.coalesce(F.sum(F.when(~present, F.col("__n"))), zero), counts))
+        repeated = F.coalesce(F.sum(F.when(present & (F.col("__n") > 1), F.col("__n"))), zero)
+        parts.append(_check(table, key, "repeated", repeated, counts))
     for table, column, target, target_key in REFERENCES:
-        keys = tables[target].select(F.col(target_key).alias(column)).where(F.col(column).isNotNull()).distinct()
-        # count per value first: a hot account reaches the anti join as one row
-        values = tables[table].where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
+        keys = per_key[target].where(F.col(target_key).isNotNull()).select(F.col(target_key).alias(column))
+        values = combos[table].where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("__n").alias("__n"))
         orphans = values.join(keys, column, "left_anti")
-        parts.append(_check(table, column, "orphan", F.coalesce(F.sum("__n"), F.lit(0).cast("long")), orphans))
+        parts.append(_check(table, column, "orphan", F.coalesce(F.sum("__n"), zero), orphans))
     return _union(parts)
 
 

@@ -13,15 +13,18 @@ def rep_scorecard(reps: DataFrame, hcps: DataFrame, calls: DataFrame, rx: DataFr
     """Per rep: panel HCPs, calls made, TRx, attainment, payout and under-served panel HCPs.
 
     Under-served follows the call plan rule, counting every call of the HCP by any rep.
+    Calls are counted once per (rep, HCP); both the calls per HCP and the calls
+    per rep derive from that count, so the call table is read once.
     """
     pay = incentive_payout(reps, hcps, rx).select("rep_id", "rep_name", "actual_trx", "attainment_pct", "payout_inr")
+    pairs = calls.groupBy("rep_id", "hcp_id").agg(F.count(F.lit(1)).alias("__n"))
     panels = (
-        hcp_call_targets(hcps, calls)
+        hcp_call_targets(hcps, pairs, weight="__n")
         .where(F.col("assigned_rep_id").isNotNull())
         .groupBy(F.col("assigned_rep_id").alias("rep_id"))
         .agg(F.count(F.lit(1)).alias("panel_hcps"), F.count_if("under_served").alias("under_served_hcps"))
     )
-    made = calls.groupBy("rep_id").agg(F.count(F.lit(1)).alias("calls_made"))
+    made = pairs.groupBy("rep_id").agg(F.sum("__n").alias("calls_made"))
     zero = F.lit(0).cast("long")
     return (
         pay.join(panels, "rep_id", "left")
