@@ -232,3 +232,18 @@ CLEAN_REPS_SQL = f"WITH {CLEAN_TABLES_CTES}\nSELECT * FROM reps"
 CLEAN_HCPS_SQL = f"WITH {CLEAN_TABLES_CTES}\nSELECT * FROM hcps"
 CLEAN_CALLS_SQL = f"WITH {CLEAN_TABLES_CTES}\nSELECT * FROM calls"
 CLEAN_RX_SQL = f"WITH {CLEAN_TABLES_CTES}\nSELECT * FROM rx"
+
+CLEAN_CALLS_KEEP_NULL_IDS_SQL = f"""WITH {CLEAN_TABLES_CTES},
+unkeyed AS (
+    SELECT *, NULL::BIGINT AS k FROM call_export
+    WHERE {_sql_int('call_id')} IS NULL
+    QUALIFY row_number() OVER (PARTITION BY call_id, rep_id, hcp_id, call_date, channel ORDER BY line_no) = 1
+),
+unkeyed_calls AS (
+    SELECT k AS call_id, {_sql_int('rep_id')} AS rep_id, {_sql_int('hcp_id')} AS hcp_id,
+           {_sql_date('call_date')} AS call_date, COALESCE({_sql_text('channel')}, 'unknown') AS channel
+    FROM unkeyed WHERE {_sql_date('call_date')} IS NOT NULL
+)
+SELECT * FROM calls WHERE call_id IS NOT NULL
+UNION ALL
+SELECT * FROM unkeyed_calls"""

@@ -162,3 +162,20 @@ def stored_calls(spark: SparkSession, root: str) -> DataFrame:
 def stored_rx(spark: SparkSession, root: str) -> DataFrame:
     """The rx table under `root`, in the clean schema."""
     return spark.read.parquet(table_path(root, "rx")).select("rx_id", "hcp_id", "product", "month", "trx", "nrx")
+
+
+# The same results stated in DuckDB SQL over views named like the exports;
+# the tests compare each job with its statement.
+ETL_FULL_REFRESH_SQL = f"""WITH {cleaning.CLEAN_TABLES_CTES}
+SELECT 'reps' AS table_name, (SELECT COUNT(*) FROM rep_export) AS lines_read, (SELECT COUNT(*) FROM reps) AS rows_written
+UNION ALL SELECT 'hcps', (SELECT COUNT(*) FROM hcp_export), (SELECT COUNT(*) FROM hcps)
+UNION ALL SELECT 'calls', (SELECT COUNT(*) FROM call_export), (SELECT COUNT(*) FROM calls)
+UNION ALL SELECT 'rx', (SELECT COUNT(*) FROM rx_export), (SELECT COUNT(*) FROM rx)"""
+
+ANALYSIS_REPORT_SQL = f"""
+SELECT 'hcp_segmentation' AS analysis, (SELECT COUNT(*) FROM ({segmentation.HCP_SEGMENTATION_SQL})) AS rows
+UNION ALL SELECT 'call_plan_gap', (SELECT COUNT(*) FROM ({callplan.CALL_PLAN_GAP_SQL}))
+UNION ALL SELECT 'incentive_payout', (SELECT COUNT(*) FROM ({incentives.INCENTIVE_PAYOUT_SQL}))
+UNION ALL SELECT 'channel_lift', (SELECT COUNT(*) FROM ({rxtrends.CHANNEL_LIFT_SQL}))"""
+
+CSV_EXPORT_SQL = f"WITH {cleaning.CLEAN_TABLES_CTES}\nSELECT COUNT(*) AS rows_written FROM calls"

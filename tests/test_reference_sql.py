@@ -3,7 +3,7 @@
 import pytest
 
 from fieldforce import jobs
-from fieldforce.plans import callplan, cleaning, coverage, incentives, profiling, rxtrends, scorecard, segmentation
+from fieldforce.plans import callplan, cleaning, coverage, incentives, profiling, refresh, rxtrends, scorecard, segmentation
 
 from tests.oracle import data_dir, diff
 
@@ -48,6 +48,19 @@ CASES = {
     "key_integrity_report": profiling.KEY_INTEGRITY_REPORT_SQL,
     "segment_call_gap": coverage.SEGMENT_CALL_GAP_SQL,
     "channel_mix_by_decile": coverage.CHANNEL_MIX_BY_DECILE_SQL,
+    "dedup_calls_keep_null_ids": cleaning.CLEAN_CALLS_KEEP_NULL_IDS_SQL,
+}
+
+# Jobs that write tables, compared by their returned summary.
+WRITING_CASES = {
+    "etl_full_refresh": refresh.ETL_FULL_REFRESH_SQL,
+    "analysis_report": refresh.ANALYSIS_REPORT_SQL,
+    "csv_export": refresh.CSV_EXPORT_SQL,
+    "incremental_calls_load": cleaning.CLEAN_CALLS_SQL,
+    "stream_calls_ingest": cleaning.CLEAN_CALLS_SQL,
+    "stream_rx_ingest": cleaning.CLEAN_RX_SQL,
+    "stream_monthly_call_counts": rxtrends.MONTHLY_CALL_COUNTS_SQL,
+    "stream_channel_lift": rxtrends.CHANNEL_LIFT_SQL,
 }
 
 
@@ -57,7 +70,13 @@ def test_job_matches_its_sql(spark, name):
     assert diff(getattr(jobs, name)(spark, folder), CASES[name], folder) is None
 
 
-@pytest.mark.parametrize("name", ["clean_calls", "clean_rx", "hcp_segmentation", "channel_lift", "incentive_payout", "export_duplicate_profile"])
+@pytest.mark.parametrize("name", sorted(WRITING_CASES))
+def test_writing_job_matches_its_sql(spark, name):
+    folder = data_dir("sf0.001")
+    assert diff(getattr(jobs, name)(spark, folder), WRITING_CASES[name], folder) is None
+
+
+@pytest.mark.parametrize("name", ["dedup_calls_keep_null_ids", "clean_calls", "clean_rx", "hcp_segmentation", "channel_lift", "incentive_payout", "export_duplicate_profile"])
 def test_job_matches_its_sql_on_odd_rows(spark, data_root, name):
     folder = f"{data_root}/odd"
     assert diff(getattr(jobs, name)(spark, folder), CASES[name], folder) is None
