@@ -92,16 +92,87 @@ def monthly_call_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def ingest_for_lift(spark: SparkSession, calls: DataFrame, rx: DataFrame, root: str) -> DataFrame:
-    """Ingest both streams, then replace table `channel_lift` from the current tables.
+LIFT_BUCKETS = 64
+LIFT_PARTS = "lift_parts"
+LIFT_PROGRESS = "lift_progress"
+
+
+def _bucket(col: str):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(LIFT_BUCKETS))
+
+
+def _batches(spark: SparkSession, path: str) -> set[int]:
+    if not path_exists(spark, path):
+        return set()
+    return {r["batch"] for r in spark.read.parquet(path).select("batch").distinct().collect()}
+
 
-    A late rx month changes the previous value of the month after it, so lift
-    is recomputed over the stored tables after new lines arrive, not patched.
+def refresh_lift_parts(spark: SparkSession, root: str) -> None:
+    """Recompute the lift contributions of HCPs touched by lines loaded since the
+    last refresh.
+
+    Contributions (sum of TRx change and matched months per HCP and channel)
+    live in `lift_parts`, partitioned by a hash bucket of the HCP. A late rx
+    month changes the previous value of the month after it, and a late call adds
+    a call month, but only for its own HCP; so only the buckets of HCPs in new
+    lines are recomputed and overwritten. Which batches are already reflected is
+    recorded after the write, so a stop in between only repeats the work.
+    Only batch ids and bucket numbers reach the driver.
     """
+    calls_path, rx_path = table_path(root, "calls"), table_path(root, "rx")
+    progress_path = table_path(root, LIFT_PROGRESS)
+    done = set()
+    if path_exists(spark, progress_path):
+        done = {(r["stream"], r["batch"]) for r in spark.read.parquet(progress_path).collect()}
+    new = {("calls", b) for b in _batches(spark, calls_path)} | {("rx", b) for b in _batches(spark, rx_path)}
+    pending = sorted(new - done)
+    if not pending:
+        return
+    touched = None
+    for stream, path in (("calls", calls_path), ("rx", rx_path)):
+        ids = [b for s_, b in pending if s_ == stream]
+        if ids and path_exists(spark, path):
+            part = spark.read.parquet(path).where(F.col("batch").isin(ids)).select(_bucket("hcp_id").alias("b"))
+            touched = part if touched is None else touched.unionByName(part)
+    buckets = [r["b"] for r in touched.distinct().collect()] if touched is not None else []
+    if buckets:
+        calls = refresh.stored_calls(spark, root).where(_bucket("hcp_id").isin(buckets))
+        rx = refresh.stored_rx(spark, root).where(_bucket("hcp_id").isin(buckets))
+        changes = rxtrends.monthly_rx_change(rx).where(F.col("prev_trx").isNotNull())
+        parts = (
+            rxtrends.call_months(calls)
+            .join(changes, ["hcp_id", "month"])
+            .groupBy("hcp_id", "channel")
+            .agg(F.sum(F.col("trx") - F.col("prev_trx")).alias("change"), F.count(F.lit(1)).alias("months"))
+            .withColumn("bucket", _bucket("hcp_id"))
+        )
+        parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
+            table_path(root, LIFT_PARTS)
+        )
+    spark.createDataFrame(pending, "stream string, batch long").write.mode("append").parquet(progress_path)
+
+
+def lift_from_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Channel lift from the stored per-HCP contributions: the mean change over all
+    matched HCP-months, rounded to two places, highest first."""
+    path = table_path(root, LIFT_PARTS)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "channel string, avg_trx_change_after_call double")
+    return (
+        spark.read.parquet(path)
+        .groupBy("channel")
+        .agg(F.round(F.sum("change") / F.sum("months"), 2).alias("avg_trx_change_after_call"))
+        .orderBy(F.col("avg_trx_change_after_call").desc_nulls_last(), "channel")
+    )
+
+
+def ingest_for_lift(spark: SparkSession, calls: DataFrame, rx: DataFrame, root: str) -> DataFrame:
+    """Ingest both streams, refresh the contributions of touched HCPs, and replace
+    table `channel_lift`; returns it."""
     ingest_calls(spark, calls, root)
     ingest_rx(spark, rx, root)
-    lift = rxtrends.channel_lift(refresh.stored_calls(spark, root), refresh.stored_rx(spark, root))
-    lift.write.mode("overwrite").parquet(table_path(root, "channel_lift"))
+    refresh_lift_parts(spark, root)
+    lift_from_parts(spark, root).write.mode("overwrite").parquet(table_path(root, "channel_lift"))
     return spark.read.parquet(table_path(root, "channel_lift")).orderBy(
         F.col("avg_trx_change_after_call").desc_nulls_last(), "channel"
     )

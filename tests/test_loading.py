@@ -70,19 +70,24 @@ def test_stream_ingest_over_batches_and_restart(spark, scratch_dir):
     assert sorted(tuple(r) for r in counts.collect()) == sorted(tuple(r) for r in want.collect())
 
 
-def test_stream_rx_late_lines_and_lift(spark, scratch_dir):
+def test_stream_lift_follows_late_lines(spark, scratch_dir):
+    from fieldforce.plans.rxtrends import channel_lift
+
     src = data_dir("sf0.01")
     landing = os.path.join(scratch_dir, "landing")
-    _land_batches(src, "call_export", landing)
-    _land_batches(src, "rx_export", landing)
     root = os.path.join(scratch_dir, "lift")
-    calls = ingest.read_export_stream(spark, landing, "call_export", files_per_trigger=4)
-    rx = ingest.read_export_stream(spark, landing, "rx_export", files_per_trigger=4)
-    got = ingest.ingest_for_lift(spark, calls, rx, root)
-    from fieldforce.plans.rxtrends import channel_lift
-
-    want = channel_lift(cleaning.clean_calls(read_export(spark, src, "call_export")), cleaning.clean_rx(read_export(spark, src, "rx_export")))
-    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+    calls_export = read_export(spark, src, "call_export")
+    rx_export = read_export(spark, src, "rx_export")
+    for batches in (5, None):
+        _land_batches(src, "call_export", landing, batches)
+        _land_batches(src, "rx_export", landing, batches)
+        calls = ingest.read_export_stream(spark, landing, "call_export", files_per_trigger=4)
+        rx = ingest.read_export_stream(spark, landing, "rx_export", files_per_trigger=4)
+        got = ingest.ingest_for_lift(spark, calls, rx, root)
+        stamps = sorted(r[0] for r in calls_export.select("exported_at").distinct().collect())
+        upto = F.lit(True) if batches is None else F.col("exported_at") <= F.lit(stamps[batches - 1])
+        want = channel_lift(cleaning.clean_calls(calls_export.where(upto)), cleaning.clean_rx(rx_export.where(upto)))
+        assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
 
 
 def test_csv_round_trip(spark, scratch_dir):
