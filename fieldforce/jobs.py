@@ -8,6 +8,7 @@ header). Nothing is collected; the caller decides the action.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from fieldforce.sources.tables import claim_root, job_root, table_path
 from fieldforce.streaming import ingest
 
 SEED = 42
+log = logging.getLogger("fieldforce")
 
 PLAN_YEAR = (dt.date(2025, 1, 1), dt.date(2025, 12, 31))
 
@@ -323,10 +325,11 @@ def shuffle_rows(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def dirty_export(spark: SparkSession, export_dir: str) -> DataFrame:
     """The clean calls damaged like a CRM export and written as CSV; returns the
-    written rows as read back from the CSV folder."""
+    written rows as read back from the CSV folder and logs their count."""
     damaged = faults.dirty_export(_calls(spark, export_dir), SEED, date_col="call_date")
     path = table_path(claim_root(spark, job_root(spark, export_dir, "dirty_export")), "call_export.csv")
-    write_csv(damaged.orderBy("position").drop("position"), path)
+    written = write_csv(damaged.orderBy("position").drop("position"), path)
+    log.info("dirty_export wrote %d rows to %s", written, path)
     return spark.read.option("header", True).schema(
         "call_id string, rep_id string, hcp_id string, call_date string, channel string"
     ).csv(path)
