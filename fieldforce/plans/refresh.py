@@ -97,6 +97,11 @@ def analysis_report(spark: SparkSession, tables_root: str, out_root: str, parall
 
 LOADED = "loaded_batches"
 
+# Up to this many first lines, a batch's keys are broadcast to pick the earlier
+# keys it collides with, so the key history is filtered map-side instead of
+# shuffled; larger batches use a shuffle anti join. 2M keys are about 16 MB.
+BROADCAST_KEYS = 2_000_000
+
 
 def load_first_lines(
     spark: SparkSession,
@@ -123,6 +128,10 @@ def load_first_lines(
     state_path = table_path(claim_root(spark, root), state)
     if path_exists(spark, state_path):
         seen = spark.read.parquet(state_path).where(F.col("batch") < F.lit(batch)).select(F.col("__key").alias("__seen"))
+        keys = first.select("__key")
+        if keys.count() <= BROADCAST_KEYS:
+            # the size is checked: only a bounded key set is broadcast
+            seen = seen.join(F.broadcast(keys), seen["__seen"].eqNullSafe(keys["__key"]), "left_semi")
         first = first.join(seen, first["__key"].eqNullSafe(seen["__seen"]), "left_anti")
     dynamic = {"partitionOverwriteMode": "dynamic"}
     first.withColumn("batch", F.lit(batch)).write.mode("overwrite").options(**dynamic).partitionBy("batch").parquet(
