@@ -2,7 +2,9 @@
 
 Every job takes `(spark, export_dir)`, where `export_dir` holds
 `rep_export`, `hcp_export`, `call_export` and `rx_export` (Parquet, or CSV with a
-header). Nothing is collected; the caller decides the action.
+header). Analyses are lazy: the caller decides the action. Exact deciles
+checkpoint their ranked rows when the plan is built, and jobs that load or
+write tables do so when called and return what they stored.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from fieldforce.sources.exports import read_export, read_exports
 from fieldforce.sources.tables import claim_root, job_root, table_path
 from fieldforce.streaming import ingest
 
+# Seed of the repeatable draws of the planning and fault-injection jobs.
 SEED = 42
 log = logging.getLogger("fieldforce")
 
