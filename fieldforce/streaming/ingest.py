@@ -36,27 +36,20 @@ def read_export_stream(
     return reader.parquet(folder)
 
 
+def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, every: str | None):
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    query = _start(stream, handler, checkpoint, None)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
-def ingest_calls(spark: SparkSession, stream: DataFrame, root: str, count_deltas: bool = False) -> DataFrame:
-    """Run the call stream until it has read everything available; return table calls.
-
-    With `count_deltas`, each micro-batch also writes the number of its new
-    calls per (HCP, month, channel) into its partition of `call_count_deltas`;
-    the counts are additive, so a late call updates its month whenever it
-    arrives.
-    """
-
+def _call_handler(spark: SparkSession, root: str, count_deltas: bool) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, epoch: int) -> None:
         new = refresh.load_call_batch(spark, batch, epoch, root)
         if count_deltas:
@@ -67,10 +60,31 @@ def ingest_calls(spark: SparkSession, stream: DataFrame, root: str, count_deltas
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("batch").parquet(table_path(root, COUNT_DELTAS))
 
-    _run(stream, handle, table_path(claim_root(spark, root), "_checkpoint_calls"))
+    return handle
+
+
+def ingest_calls(spark: SparkSession, stream: DataFrame, root: str, count_deltas: bool = False) -> DataFrame:
+    """Run the call stream until it has read everything available; return table calls.
+
+    With `count_deltas`, each micro-batch also writes the number of its new
+    calls per (HCP, month, channel) into its partition of `call_count_deltas`;
+    the counts are additive, so a late call updates its month whenever it
+    arrives.
+    """
+    _run(stream, _call_handler(spark, root, count_deltas), table_path(claim_root(spark, root), "_checkpoint_calls"))
     return refresh.stored_calls(spark, root)
 
 
+def start_calls_ingest(
+    spark: SparkSession, stream: DataFrame, root: str, every: str = "1 minute", count_deltas: bool = False
+):
+    """Start the call ingest as a running service that looks for new files every
+    `every`; returns the `StreamingQuery`. Table `calls` under `root` is the same
+    as with `ingest_calls`, and a restart resumes from the checkpoint."""
+    checkpoint = table_path(claim_root(spark, root), "_checkpoint_calls")
+    return _start(stream, _call_handler(spark, root, count_deltas), checkpoint, every)
+
+
 def ingest_rx(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Run the rx stream until it has read everything available; return table rx."""
 

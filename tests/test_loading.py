@@ -136,3 +136,20 @@ def test_rerunning_a_batch_replaces_it(spark, scratch_dir):
     stored = refresh.stored_calls(spark, root).collect()
     assert sorted(once, key=str) == sorted(again, key=str) == sorted(stored, key=str)
     assert len(stored) == cleaning.clean_calls(lines).count()
+
+
+def test_running_ingest_service_picks_up_new_files(spark, scratch_dir):
+    src = data_dir("sf0.001")
+    landing = os.path.join(scratch_dir, "landing")
+    root = os.path.join(scratch_dir, "service")
+    _land_batches(src, "call_export", landing, batches=3)
+    stream = ingest.read_export_stream(spark, landing, "call_export")
+    query = ingest.start_calls_ingest(spark, stream, root, every="1 second")
+    try:
+        query.processAllAvailable()
+        _land_batches(src, "call_export", landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = cleaning.clean_calls(read_export(spark, src, "call_export"))
+    assert sorted(refresh.stored_calls(spark, root).collect(), key=str) == sorted(expected.collect(), key=str)
