@@ -37,13 +37,15 @@ def with_global_rank(
 
     `order_by` must be a total order (end it with a unique key). The ranked rows
     are checkpointed so that the partition counts and the row numbers come from
-    the same materialised rows.
+    the same materialised rows. `partitions` fixes the number of ranges; by
+    default it follows `spark.sql.shuffle.partitions` and adaptive execution.
     """
     order = _order(order_by)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without a fixed count, adaptive execution may merge neighbouring ranges,
+    # which keeps them in order; a small input then makes a few partitions.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     tagged = (
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn(_TAG, F.monotonically_increasing_id())
     )

@@ -38,3 +38,16 @@ def test_rows_never_meet_in_one_partition(spark):
     singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     # the only single-partition step gathers per-partition row counts, already aggregated
     assert singles and all("HashAggregate" in lines[i + 1] and "count" in lines[i + 1] for i in singles)
+
+
+def test_ranks_hold_with_many_shuffle_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        df = spark.range(777).select(F.col("id"), (F.col("id") % 13).alias("s"))
+        order = [F.col("s").desc(), F.col("id")]
+        mine = {r.id: r.b for r in with_ntile(df, order, 10, "b").collect()}
+        ref = {r.id: r.b for r in df.withColumn("b", F.ntile(10).over(Window.orderBy(*order))).collect()}
+        assert mine == ref
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
