@@ -118,6 +118,19 @@ def channel_mix_by_decile(spark: SparkSession, export_dir: str) -> DataFrame:
     return coverage.channel_mix_by_decile(_hcps(spark, export_dir), _calls(spark, export_dir))
 
 
+def rep_call_plan_coverage(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per owning rep and potential decile: panel HCPs, those under target in the
+    plan year 2025, and the calls still missing."""
+    return coverage.rep_call_plan_coverage(_hcps(spark, export_dir), _calls(spark, export_dir), period=PLAN_YEAR)
+
+
+def channel_lift_by_specialty(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per specialty and channel: HCP-months with a call and their mean TRx change."""
+    return coverage.channel_lift_by_specialty(
+        _hcps(spark, export_dir), _calls(spark, export_dir), _rx(spark, export_dir)
+    )
+
+
 def call_plan_gap(spark: SparkSession, export_dir: str) -> DataFrame:
     """Per potential decile, HCPs called fewer times than the decile's target."""
     return callplan.call_plan_gap(_hcps(spark, export_dir), _calls(spark, export_dir))
@@ -277,6 +290,11 @@ def late_arrivals_report(spark: SparkSession, export_dir: str) -> DataFrame:
     return profiling.late_arrivals_report(read_export(spark, export_dir, "call_export"))
 
 
+def rx_restatement_report(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per export batch, later rx lines that change the TRx of a stored rx row."""
+    return profiling.rx_restatement_report(read_export(spark, export_dir, "rx_export"))
+
+
 def key_integrity_report(spark: SparkSession, export_dir: str) -> DataFrame:
     """Null, repeated and orphan keys of the four clean tables."""
     return profiling.key_integrity_report(cleaning.clean_all(read_exports(spark, export_dir)))

@@ -1,5 +1,6 @@
 """Validating raw exports before loading: missing cells, duplicates, date and
-number parsing, late lines, and the key constraints of the clean tables."""
+number parsing, late lines, restated prescriptions, and the key constraints of
+the clean tables."""
 
 from __future__ import annotations
 
@@ -135,6 +136,53 @@ def late_arrivals_report(call_export: DataFrame, late_days: int = 40, formats: t
     )
 
 
+def rx_restatement_report(rx_export: DataFrame, formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
+    """Per export batch: later rx lines that restate the TRx of a stored rx row.
+
+    The clean rx table keeps the first line per rx id, so a later line with the
+    same id and another TRx is a correction the table does not show. For each
+    batch that carried corrections: the correction lines, the distinct rx rows
+    they restate, the TRx they add over the stored values, and the earliest and
+    latest stored month they touch. Only rows present in the clean table (with a
+    month) count; a later line without a TRx restates nothing; lines landed twice
+    count once.
+    """
+    typed = rx_export.select(
+        "line_no",
+        "exported_at",
+        integer_value("rx_id").alias("__key"),
+        parse_date("month", formats).alias("month"),
+        integer_value("trx").alias("__trx"),
+    ).where(F.col("__key").isNotNull())
+    stored = (
+        first_per_key(typed, ["__key"], ["line_no"])
+        .where(F.col("month").isNotNull())
+        .select(
+            "__key",
+            F.col("line_no").alias("__first_line"),
+            F.coalesce(F.col("__trx"), F.lit(0).cast("long")).alias("__stored_trx"),
+            "month",
+        )
+    )
+    restated = (
+        typed.drop("month")
+        .join(stored, "__key")
+        .where(
+            (F.col("line_no") > F.col("__first_line"))
+            & F.col("__trx").isNotNull()
+            & (F.col("__trx") != F.col("__stored_trx"))
+        )
+        .dropDuplicates(["line_no"])
+    )
+    return restated.groupBy("exported_at").agg(
+        F.count(F.lit(1)).alias("correction_lines"),
+        F.count_distinct("__key").alias("restated_rows"),
+        F.sum(F.col("__trx") - F.col("__stored_trx")).alias("trx_change"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+    )
+
+
 def _check(table: str, column: str, check: str, bad: Column, frame: DataFrame) -> DataFrame:
     return frame.agg(bad.alias("bad_rows")).select(
         F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), "bad_rows"
@@ -237,6 +285,23 @@ _DATE_SQL = (
 PARSE_CALL_DATES_SQL = f"""SELECT call_date AS raw_text, COUNT(*) AS lines, {_DATE_SQL} AS parsed_date
 FROM call_export GROUP BY call_date"""
 
+RX_RESTATEMENT_REPORT_SQL = f"""WITH t AS (
+    SELECT DISTINCT line_no, exported_at, {_INT.format(c='rx_id')} AS k, {_DATE_SQL.replace('call_date', 'month')} AS m,
+           {_INT.format(c='trx')} AS v
+    FROM rx_export WHERE {_INT.format(c='rx_id')} IS NOT NULL
+),
+f AS (
+    SELECT k, line_no AS fl, COALESCE(v, 0) AS sv, m FROM t
+    QUALIFY row_number() OVER (PARTITION BY k ORDER BY line_no) = 1
+),
+c AS (
+    SELECT t.exported_at, t.k, t.v - f.sv AS d, f.m FROM t JOIN f ON f.k = t.k
+    WHERE f.m IS NOT NULL AND t.line_no > f.fl AND t.v IS NOT NULL AND t.v <> f.sv
+)
+SELECT exported_at, COUNT(*) AS correction_lines, COUNT(DISTINCT k) AS restated_rows,
+       CAST(SUM(d) AS BIGINT) AS trx_change, MIN(m) AS first_month, MAX(m) AS last_month
+FROM c GROUP BY exported_at"""
+
 LATE_ARRIVALS_REPORT_SQL = f"""WITH l AS (
     SELECT exported_at, {_DATE_SQL} AS d, CAST(timezone('UTC', exported_at) AS DATE) AS bd FROM call_export
 )

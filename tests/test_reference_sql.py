@@ -48,6 +48,9 @@ CASES = {
     "key_integrity_report": profiling.KEY_INTEGRITY_REPORT_SQL,
     "segment_call_gap": coverage.SEGMENT_CALL_GAP_SQL,
     "channel_mix_by_decile": coverage.CHANNEL_MIX_BY_DECILE_SQL,
+    "rep_call_plan_coverage": coverage.REP_CALL_PLAN_COVERAGE_SQL,
+    "channel_lift_by_specialty": coverage.CHANNEL_LIFT_BY_SPECIALTY_SQL,
+    "rx_restatement_report": profiling.RX_RESTATEMENT_REPORT_SQL,
     "dedup_calls_keep_null_ids": cleaning.CLEAN_CALLS_KEEP_NULL_IDS_SQL,
 }
 
