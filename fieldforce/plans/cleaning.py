@@ -36,8 +36,7 @@ def _first_lines(typed: DataFrame, null_keys: str = "collapse", text_cols: list[
 
 
 def _with_median(df: DataFrame, value: Column, method: str, accuracy: int) -> DataFrame:
-    stat = median_of(df, value, method, accuracy)
-    return df.crossJoin(F.broadcast(stat))
+    return df.withColumn("median", median_of(df, value, method, accuracy))
 
 
 def clean_reps(raw: DataFrame, median_method: str = "exact") -> DataFrame:
