@@ -29,18 +29,20 @@ def first_per_key(
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
 
-    def keep_first(frame: DataFrame, part: Sequence[str]) -> DataFrame:
+    def keep_first(part: Sequence[Column]) -> DataFrame:
         w = Window.partitionBy(*part).orderBy(*order)
-        return frame.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
+        return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
     if null_keys == "collapse":
-        return keep_first(df, keys)
+        return keep_first([F.col(k) for k in keys])
     if null_keys != "keep":
         raise ValueError(f"null_keys must be 'collapse' or 'keep', not {null_keys!r}")
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
     cols = list(null_key_columns or df.columns)
-    keyed = keep_first(df.where(~any_null), keys)
-    unkeyed = keep_first(df.where(any_null), cols)
-    return keyed.unionByName(unkeyed)
+    # One window over one read: a row with its key complete groups by the key,
+    # a row lacking part of it by all of `cols`.
+    by_key = [F.when(~any_null, F.col(k)) for k in keys]
+    by_text = F.when(any_null, F.struct(*[F.col(c) for c in cols]))
+    return keep_first([*by_key, by_text])

@@ -73,6 +73,32 @@ def test_consecutive_month_needs_same_day_number(spark):
     assert lagged == {d(2025, 1, 31): None, d(2025, 2, 28): 5, d(2025, 3, 28): 7, d(2025, 5, 1): 9}
 
 
+def test_consecutive_month_across_years_and_stray_days(spark):
+    d = dt.date
+    rx = table(
+        spark,
+        "rx",
+        [
+            (1, 1, "ProductA", d(2024, 12, 1), 3, 0),
+            (2, 1, "ProductA", d(2025, 1, 1), 6, 0),
+            (3, 1, "ProductA", d(2025, 1, 31), 2, 0),
+            (4, 1, "ProductB", d(2025, 1, 1), 1, 0),
+            (5, 1, "ProductA", d(2025, 2, 1), 8, 0),
+            (6, 2, "ProductA", d(2025, 1, 1), 50, 0),
+            (7, 2, "ProductA", d(2026, 2, 1), 9, 0),
+        ],
+    )
+    got = {(r.hcp_id, r.month): r.prev_trx for r in rxtrends.monthly_rx_change(rx, consecutive_only=True).collect()}
+    assert got == {
+        (1, d(2024, 12, 1)): None,
+        (1, d(2025, 1, 1)): 3,
+        (1, d(2025, 1, 31)): None,
+        (1, d(2025, 2, 1)): 7,
+        (2, d(2025, 1, 1)): None,
+        (2, d(2026, 2, 1)): None,
+    }
+
+
 def test_trx_is_fully_accounted(spark, small):
     reps, hcps, calls, rx = small
     extra = rx.unionByName(table(spark, "rx", [(9, 77, "ProductA", dt.date(2025, 1, 1), 3, 0)]))
