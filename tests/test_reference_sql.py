@@ -21,6 +21,7 @@ CASES = {
     "under_served_hcps": callplan.UNDER_SERVED_HCPS_SQL,
     "call_frequency_by_decile": callplan.CALL_FREQUENCY_BY_DECILE_SQL,
     "cross_territory_calls": callplan.CROSS_TERRITORY_CALLS_SQL,
+    "approx_distinct_hcps_per_rep": callplan.DISTINCT_HCPS_PER_REP_SQL,
     "hcp_call_profile": callplan.HCP_CALL_PROFILE_SQL,
     "monthly_channel_calls": callplan.MONTHLY_CHANNEL_CALLS_SQL,
     "quota_attainment": incentives.QUOTA_ATTAINMENT_SQL,
