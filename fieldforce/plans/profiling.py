@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldforce.functions.dates import DATE_FORMATS, parse_date, utc_day
@@ -183,40 +183,56 @@ def rx_restatement_report(rx_export: DataFrame, formats: tuple[str, ...] = DATE_
     )
 
 
-def _check(table: str, column: str, check: str, bad: Column, frame: DataFrame) -> DataFrame:
-    return frame.agg(bad.alias("bad_rows")).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), "bad_rows"
-    )
-
-
 def key_integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Null, repeated and orphan keys of the clean tables against their declared keys.
 
-    Each table is counted once per distinct combination of its key columns; the
-    primary-key and reference checks all derive from that one aggregate, so a
-    fact table is read and shuffled once, and a hot account reaches the anti
-    joins as a single counted row.
+    Each table is read once: every row yields one (domain, value, role) row per
+    key column it holds, where the domain is the table whose key the value names.
+    One aggregation per (domain, value) then counts each role, so a key's own
+    rows and the rows referring to it meet in one group without a join, and a
+    hot account arrives as a few partial counts. One global sum turns the groups
+    into the null, repeated and orphan counts.
     """
-    key_cols = {t: [k] for t, k in PRIMARY_KEYS.items()}
-    for table, column, _, _ in REFERENCES:
-        key_cols[table].append(column)
-    combos = {t: tables[t].groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")) for t, cols in key_cols.items()}
     zero = F.lit(0).cast("long")
-    parts = []
-    per_key = {}
+    roles = {t: [(t, f"key:{t}", k)] for t, k in PRIMARY_KEYS.items()}
+    for table, column, target, _ in REFERENCES:
+        roles[table].append((target, f"ref:{table}.{column}", column))
+    facts = _union([
+        tables[t].select(
+            F.inline(
+                F.array(*[
+                    F.struct(F.lit(d).alias("domain"), F.lit(r).alias("role"), F.col(c).cast("long").alias("value"))
+                    for d, r, c in rs
+                ])
+            )
+        )
+        for t, rs in roles.items()
+    ])
+    all_roles = [r for rs in roles.values() for _, r, _ in rs]
+    groups = facts.groupBy("domain", "value").agg(*[F.count_if(F.col("role") == r).alias(r) for r in all_roles])
+    present = F.col("value").isNotNull()
+    checks = []
     for table, key in PRIMARY_KEYS.items():
-        counts = combos[table].groupBy(key).agg(F.sum("__n").alias("__n"))
-        per_key[table] = counts
-        present = F.col(key).isNotNull()
-        parts.append(_check(table, key, "null", F.coalesce(F.sum(F.when(~present, F.col("__n"))), zero), counts))
-        repeated = F.coalesce(F.sum(F.when(present & (F.col("__n") > 1), F.col("__n"))), zero)
-        parts.append(_check(table, key, "repeated", repeated, counts))
-    for table, column, target, target_key in REFERENCES:
-        keys = per_key[target].where(F.col(target_key).isNotNull()).select(F.col(target_key).alias(column))
-        values = combos[table].where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("__n").alias("__n"))
-        orphans = values.join(keys, column, "left_anti")
-        parts.append(_check(table, column, "orphan", F.coalesce(F.sum("__n"), zero), orphans))
-    return _union(parts)
+        n = F.col(f"`key:{table}`")
+        checks.append((table, key, "null", F.sum(F.when(~present, n))))
+        checks.append((table, key, "repeated", F.sum(F.when(present & (n > 1), n))))
+    for table, column, target, _ in REFERENCES:
+        refs, owners = F.col(f"`ref:{table}.{column}`"), F.col(f"`key:{target}`")
+        checks.append((table, column, "orphan", F.sum(F.when(present & (owners == 0), refs))))
+    totals = groups.agg(*[F.coalesce(e, zero).alias(f"__{i}") for i, (_, _, _, e) in enumerate(checks)])
+    return totals.select(
+        F.inline(
+            F.array(*[
+                F.struct(
+                    F.lit(t).alias("table_name"),
+                    F.lit(c).alias("column_name"),
+                    F.lit(k).alias("check_name"),
+                    F.col(f"__{i}").alias("bad_rows"),
+                )
+                for i, (t, c, k, _) in enumerate(checks)
+            ])
+        )
+    )
 
 
 # The same results stated in DuckDB SQL over views named like the exports;
