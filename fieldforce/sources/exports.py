@@ -53,7 +53,22 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
         return numbered.select(*cols)
     df = spark.read.parquet(path)
     cols = [F.col(f.name).cast(f.dataType) for f in export_schema(name).fields]
-    return df.select(*cols)
+    return spread_small_scan(df.select(*cols))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the session has cores.
+
+    A landing of one file with one large row group scans as a single task, which
+    would then parse every text cell alone. Such a scan is hash-partitioned by
+    `line_no` (repeatable on retry, copies of a line stay together) and adaptive
+    execution sizes the partitions. A landing of many files already yields more
+    tasks than cores and is read as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition("line_no")
 
 
 def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
