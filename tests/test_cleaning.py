@@ -1,7 +1,8 @@
 import datetime as dt
 
 from fieldforce.operators.dedup import first_per_key
-from fieldforce.plans import cleaning
+from fieldforce.model import export_schema
+from fieldforce.plans import cleaning, profiling
 
 from tests.helpers import export_frame
 
@@ -100,3 +101,26 @@ def test_cleaning_is_idempotent_on_its_own_output(spark):
     as_text = once.selectExpr("cast(rep_id as string) rep_id", "rep_name", "region", "cast(quarterly_quota as string) quarterly_quota")
     again = cleaning.clean_reps(export_frame(spark, "rep_export", [tuple(r) for r in as_text.orderBy("rep_id").collect()]))
     assert sorted(once.collect()) == sorted(again.collect())
+
+
+def test_rx_restatement_report_counts_changes_to_stored_rows(spark):
+    # Made-up export lines over three batches: corrections, a double landing,
+    # a repeat of the stored value, a missing TRx, an id never stored, no id.
+    b1, b2, b3 = (dt.datetime(2025, m, 3, 2, 0) for m in (2, 3, 4))
+    lines = [
+        (1, b1, "5.0", "100", "ProductA", "2025-01-01", "10.0", "1.0"),
+        (2, b1, "6", "100", "ProductB", "2025-01-01", "NA", "0"),
+        (3, b1, "7.0", "101", "ProductA", "Q3 2025", "4.0", "0"),
+        (4, b1, None, "101", "ProductA", "2025-01-01", "9.0", "0"),
+        (5, b2, "5", "100", "ProductA", "2025-01-01", "12.0", "1.0"),
+        (5, b2, "5", "100", "ProductA", "2025-01-01", "12.0", "1.0"),
+        (6, b2, "5.0", "100", "ProductA", "2025-01-01", "10.0", "1.0"),
+        (7, b2, "6.0", "100", "ProductB", "01/01/2025", "3.0", "0"),
+        (8, b3, "5", "100", "ProductA", "2025-01-01", "n/a", "0"),
+        (9, b3, "7", "101", "ProductA", "2025-02-01", "6.0", "0"),
+        (10, b3, "5", "100", "ProductA", "2025-01-01", "8.0", "0"),
+    ]
+    raw = spark.createDataFrame(lines, export_schema("rx_export"))
+    got = sorted(tuple(r) for r in profiling.rx_restatement_report(raw).collect())
+    jan = dt.date(2025, 1, 1)
+    assert got == [(b2, 2, 2, 5, jan, jan), (b3, 1, 1, -2, jan, jan)]
