@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, checkpoint_dir: str | None = None, **conf: str) -> SparkSession:
-    """A local session configured like the cluster: UTC, AQE on, no UI."""
+    """A local session configured like the cluster: UTC, AQE on, no UI.
+
+    Local runs work on small exports, so adaptive execution may merge shuffle
+    partitions only down to 256 KB instead of 1 MB, which keeps every core busy
+    on the small shuffles of a sample.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("fieldforce")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256KB")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
