@@ -4,7 +4,7 @@ from fieldforce.operators.dedup import first_per_key
 from fieldforce.model import export_schema
 from fieldforce.plans import cleaning, profiling
 
-from tests.helpers import export_frame
+from tests.helpers import export_frame, table
 
 
 def test_first_line_per_key_collapses_null_keys(spark):
@@ -124,3 +124,28 @@ def test_rx_restatement_report_counts_changes_to_stored_rows(spark):
     got = sorted(tuple(r) for r in profiling.rx_restatement_report(raw).collect())
     jan = dt.date(2025, 1, 1)
     assert got == [(b2, 2, 2, 5, jan, jan), (b3, 1, 1, -2, jan, jan)]
+
+
+def test_key_integrity_report_on_hand_built_tables(spark):
+    d = dt.date(2025, 3, 4)
+    tables = {
+        "reps": table(spark, "reps", [(1, "A", "North", 100), (1, "A2", "North", 90), (None, "C", "East", 80)]),
+        "hcps": table(spark, "hcps", [(1, "Oncology", "North", 50, 2), (2, "Oncology", "North", 40, 1)]),
+        "calls": table(spark, "calls", [(1, 3, 1, d, "email"), (2, 1, 5, d, "email")]),
+        "rx": table(spark, "rx", [(1, 2, "ProductA", d, 4, 0), (2, 9, "ProductA", d, 3, 0)]),
+    }
+    got = {(r.table_name, r.column_name, r.check_name): r.bad_rows for r in profiling.key_integrity_report(tables).collect()}
+    assert got == {
+        ("reps", "rep_id", "null"): 1,
+        ("reps", "rep_id", "repeated"): 2,
+        ("hcps", "hcp_id", "null"): 0,
+        ("hcps", "hcp_id", "repeated"): 0,
+        ("calls", "call_id", "null"): 0,
+        ("calls", "call_id", "repeated"): 0,
+        ("rx", "rx_id", "null"): 0,
+        ("rx", "rx_id", "repeated"): 0,
+        ("hcps", "assigned_rep_id", "orphan"): 1,
+        ("calls", "rep_id", "orphan"): 1,
+        ("calls", "hcp_id", "orphan"): 1,
+        ("rx", "hcp_id", "orphan"): 1,
+    }
