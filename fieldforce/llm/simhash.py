@@ -66,6 +66,11 @@ def covering_masks(radius: int) -> np.ndarray:
     return np.packbits(odd, axis=1).view(np.int64).ravel()
 
 
+def distance(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    """Number of differing bits. Counted unsigned, as NumPy counts those of a negative number's absolute value."""
+    return np.bitwise_count(np.asarray(a ^ b).view(np.uint64))
+
+
 def spanning_links(prints: np.ndarray, radius: int) -> list[tuple[int, int]]:
     """Links (member, root) that join the fingerprints just as all pairs within the radius would.
 
@@ -77,7 +82,7 @@ def spanning_links(prints: np.ndarray, radius: int) -> list[tuple[int, int]]:
         root, prints = prints[0], prints[1:]
         reached = [root]
         while reached and len(prints):
-            near = np.bitwise_count(prints ^ reached.pop()) <= radius
+            near = distance(prints, reached.pop()) <= radius
             if near.any():
                 links += [(int(p), int(root)) for p in prints[near]]
                 reached += list(prints[near])
@@ -101,7 +106,7 @@ def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
             sizes = np.diff(np.append(starts, len(rows)))
             two = starts[sizes == 2]
             a, b = rows[two, 2], rows[two + 1, 2]
-            near = np.bitwise_count(a ^ b) <= radius
+            near = distance(a, b) <= radius
             more = [link for start, size in zip(starts[sizes > 2], sizes[sizes > 2], strict=True) for link in spanning_links(rows[start : start + size, 2], radius)]
             others = np.array(more, np.int64).reshape(-1, 2)
             return pd.DataFrame({"a": np.concatenate((a[near], others[:, 0])), "b": np.concatenate((b[near], others[:, 1]))})
