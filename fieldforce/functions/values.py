@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan")
 
 # Number text: an optional sign, digits and an optional fraction, nothing else.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

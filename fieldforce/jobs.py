@@ -21,7 +21,7 @@ from fieldforce.plans.planning import assign_territories as _assign_territories
 from fieldforce.plans.planning import set_quotas as _set_quotas
 from fieldforce.plans.scorecard import rep_scorecard as _rep_scorecard
 from fieldforce.sources.csvfiles import write_csv
-from fieldforce.sources.exports import read_export, read_exports
+from fieldforce.sources.exports import CSV_OPTIONS, read_export, read_exports
 from fieldforce.sources.tables import claim_root, job_root, table_path
 from fieldforce.streaming import ingest
 
@@ -351,7 +351,7 @@ def dirty_export(spark: SparkSession, export_dir: str) -> DataFrame:
     path = table_path(claim_root(spark, job_root(spark, export_dir, "dirty_export")), "call_export.csv")
     written = write_csv(damaged.orderBy("position").drop("position"), path)
     log.info("dirty_export wrote %d rows to %s", written, path)
-    return spark.read.option("header", True).schema(
+    return spark.read.options(**CSV_OPTIONS).schema(
         "call_id string, rep_id string, hcp_id string, call_date string, channel string"
     ).csv(path)
 

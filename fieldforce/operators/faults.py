@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from fieldforce.functions.draws import hash_order, uniform
 from fieldforce.operators.ranking import with_global_rank
 
-# Above this many rows a sample is drawn by a distributed rank instead of a
-# per-task top-n, which holds n rows in every task.
-TOP_N_LIMIT = 100_000
-
 
 def _row_cols(df: DataFrame) -> list:
     return [F.col(c) for c in df.columns]
@@ -56,14 +52,15 @@ def _draw_order(df: DataFrame, seed: int, salt: str) -> list:
 def sample_exact(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, each row equally likely.
 
-    Rows are ordered by a hash of seed and content; the first n are kept. Up to
-    `TOP_N_LIMIT` this is a per-task top-n merged once; above it a distributed
-    rank keeps memory flat.
+    Rows are ordered by a hash of seed and content; the first n are kept, so every
+    task holds n rows at most.
     """
-    order = _draw_order(df, seed, "sample")
-    if n <= TOP_N_LIMIT:
-        return df.orderBy(*order).limit(n)
-    ranked = with_global_rank(df, order, rank_col="__draw")
+    return df.orderBy(*_draw_order(df, seed, "sample")).limit(n)
+
+
+def _sample_share(df: DataFrame, n: int, seed: int) -> DataFrame:
+    """The same draw by a distributed rank, for samples that grow with the table."""
+    ranked = with_global_rank(df, _draw_order(df, seed, "sample"), rank_col="__draw")
     return ranked.where(F.col("__draw") <= F.lit(n)).drop("__draw")
 
 
@@ -72,7 +69,7 @@ def inject_duplicates(df: DataFrame, seed: int = 42, share: int = 20, min_rows:
     n = df.count()
     if n <= min_rows:
         return df
-    copies = sample_exact(df.distinct(), max(1, n // share), seed)
+    copies = _sample_share(df.distinct(), max(1, n // share), seed)
     return df.unionByName(copies)
 
 

@@ -82,8 +82,8 @@ def clean_hcps(raw: DataFrame, median_method: str = "exact", accuracy: int = 100
     )
 
 
-def typed_call_lines(raw: DataFrame, formats: tuple[str, ...] = DATE_FORMATS, keep_text: bool = False) -> DataFrame:
-    """Call lines with typed columns, `__key` (the call id) and `line_no`.
+def typed_call_lines(raw: DataFrame, formats: tuple[str, ...] = DATE_FORMATS, keep_text: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
+    """Call lines with typed columns, `__key` (the call id), `line_no` and the columns `also`.
 
     With `keep_text` the export text is kept too, for dedup of lines without an id.
     """
@@ -96,13 +96,14 @@ def typed_call_lines(raw: DataFrame, formats: tuple[str, ...] = DATE_FORMATS, ke
         parse_date("call_date", formats).alias("call_date"),
         F.coalesce(present_text("channel"), F.lit("unknown")).alias("channel"),
         *text,
+        *also,
     )
 
 
-def calls_from_first_lines(first: DataFrame) -> DataFrame:
+def calls_from_first_lines(first: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """The calls table from first lines per call id: undated calls dropped."""
     return first.where(F.col("call_date").isNotNull()).select(
-        F.col("__key").alias("call_id"), "rep_id", "hcp_id", "call_date", "channel"
+        F.col("__key").alias("call_id"), "rep_id", "hcp_id", "call_date", "channel", *also
     )
 
 
@@ -118,8 +119,8 @@ def clean_calls(raw: DataFrame, null_keys: str = "collapse", formats: tuple[str,
     return calls_from_first_lines(_first_lines(typed, null_keys, text_cols))
 
 
-def typed_rx_lines(raw: DataFrame, formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
-    """Rx lines with typed columns, `__key` (the rx id) and `line_no`."""
+def typed_rx_lines(raw: DataFrame, formats: tuple[str, ...] = DATE_FORMATS, also: tuple[str, ...] = ()) -> DataFrame:
+    """Rx lines with typed columns, `__key` (the rx id), `line_no` and the columns `also`."""
     return raw.select(
         "line_no",
         integer_value("rx_id").alias("__key"),
@@ -128,13 +129,14 @@ def typed_rx_lines(raw: DataFrame, formats: tuple[str, ...] = DATE_FORMATS) -> D
         parse_date("month", formats).alias("month"),
         F.coalesce(integer_value("trx"), F.lit(0).cast("long")).alias("trx"),
         F.coalesce(integer_value("nrx"), F.lit(0).cast("long")).alias("nrx"),
+        *also,
     )
 
 
-def rx_from_first_lines(first: DataFrame) -> DataFrame:
+def rx_from_first_lines(first: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """The rx table from first lines per rx id: rows with no month dropped."""
     return first.where(F.col("month").isNotNull()).select(
-        F.col("__key").alias("rx_id"), "hcp_id", "product", "month", "trx", "nrx"
+        F.col("__key").alias("rx_id"), "hcp_id", "product", "month", "trx", "nrx", *also
     )
 
 

@@ -83,10 +83,10 @@ def export_duplicate_profile(exports: dict[str, DataFrame]) -> DataFrame:
         present = F.col("__k").isNotNull()
         parts.append(
             per_key.agg(
-                F.sum("__lines").alias("lines"),
+                F.coalesce(F.sum("__lines"), F.lit(0)).alias("lines"),
                 F.coalesce(F.sum(F.when(~present, F.col("__lines"))), F.lit(0).cast("long")).alias("missing_keys"),
                 F.count_if(present).alias("distinct_keys"),
-                (F.sum("__lines") - F.sum("__variants")).alias("repeated_lines"),
+                F.coalesce(F.sum("__lines") - F.sum("__variants"), F.lit(0)).alias("repeated_lines"),
                 F.count_if(present & (F.col("__variants") > 1)).alias("conflicting_keys"),
             ).select(F.lit(name).alias("table_name"), "*")
         )

@@ -9,8 +9,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from fieldforce.model import EXPORT_OF_TABLE
+from fieldforce.model import EXPORT_OF_TABLE, SCHEMAS
 from fieldforce.operators.dedup import first_per_key
 from fieldforce.plans import callplan, cleaning, incentives, rxtrends, segmentation
 from fieldforce.sources.exports import read_exports
@@ -97,99 +98,75 @@ def analysis_report(spark: SparkSession, tables_root: str, out_root: str, parall
 
 LOADED = "loaded_batches"
 
-# Up to this many first lines, a batch's keys are broadcast to pick the earlier
-# keys it collides with, so the key history is filtered map-side instead of
-# shuffled; larger batches use a shuffle anti join. 2M keys are about 16 MB.
-BROADCAST_KEYS = 2_000_000
-
-
-def load_first_lines(
-    spark: SparkSession,
-    lines: DataFrame,
-    batch: int,
-    root: str,
-    state: str,
-    table: str,
-    typed_lines: Callable[[DataFrame], DataFrame],
-    table_rows: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Load the lines of one batch into `table` under `root`, first line per key.
-
-    `typed_lines` types the lines and names their key `__key`; `table_rows`
-    turns first lines into table rows. The first line per key of the batch (smallest `line_no`; null keys are one
-    key) is kept only when no earlier batch had that key. It goes to the state
-    table `state` even when it is unusable, so a later line never revives the
-    key; its typed row goes to `table`. Both are written into the batch's own
-    partition with dynamic overwrite, so rerunning a batch after a stop
-    replaces that partition instead of adding to it. Returns the batch's new
-    typed rows as stored.
+Part = Callable[[DataFrame], DataFrame]
+
+
+def load_first_lines(lines: DataFrame, root: str, table: str, typed_lines: Callable[..., DataFrame], table_rows: Part, earlier: Part, new: Part) -> None:
+    """Load new lines, each with its `batch`, into `table` under `root`, first line per key.
+
+    The first line per key (smallest `line_no`; null keys are one key) is kept only
+    when no earlier batch had that key. It goes to a state table even when it is
+    unusable, so a later line never revives the key; its typed row goes to `table`.
+    `earlier` and `new` pick the rows of earlier and of new batches from either.
+    Both tables are partitioned by batch and overwrite the new batches' partitions,
+    so a rerun after a stop replaces them instead of adding to them.
     """
-    first = first_per_key(typed_lines(lines), ["__key"], ["line_no"])
-    state_path = table_path(claim_root(spark, root), state)
+    spark = lines.sparkSession
+    first = first_per_key(typed_lines(lines, also=("batch",)), ["__key"], ["line_no"])
+    state_path = table_path(claim_root(spark, root), f"{table}_first_lines")
     if path_exists(spark, state_path):
-        seen = spark.read.parquet(state_path).where(F.col("batch") < F.lit(batch)).select(F.col("__key").alias("__seen"))
-        keys = first.select("__key")
-        if keys.count() <= BROADCAST_KEYS:
-            # the size is checked: only a bounded key set is broadcast
-            seen = seen.join(F.broadcast(keys), seen["__seen"].eqNullSafe(keys["__key"]), "left_semi")
+        seen = earlier(spark.read.schema("__key long, batch long").parquet(state_path)).select(F.col("__key").alias("__seen"))
         first = first.join(seen, first["__key"].eqNullSafe(seen["__seen"]), "left_anti")
-    dynamic = {"partitionOverwriteMode": "dynamic"}
-    first.withColumn("batch", F.lit(batch)).write.mode("overwrite").options(**dynamic).partitionBy("batch").parquet(
-        state_path
-    )
-    new_lines = spark.read.parquet(state_path).where(F.col("batch") == F.lit(batch))
-    table_path_ = table_path(root, table)
-    table_rows(new_lines).withColumn("batch", F.lit(batch)).write.mode("overwrite").options(**dynamic).partitionBy(
-        "batch"
-    ).parquet(table_path_)
-    return spark.read.parquet(table_path_).where(F.col("batch") == F.lit(batch)).drop("batch")
-
-
-def load_call_batch(spark: SparkSession, lines: DataFrame, batch: int, root: str) -> DataFrame:
-    """One batch of call lines into table `calls` under `root`."""
-    return load_first_lines(
-        spark, lines, batch, root, "call_first_lines", "calls", cleaning.typed_call_lines, cleaning.calls_from_first_lines
-    )
 
+    def write(rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
-def load_rx_batch(spark: SparkSession, lines: DataFrame, batch: int, root: str) -> DataFrame:
-    """One batch of rx lines into table `rx` under `root`."""
-    return load_first_lines(
-        spark, lines, batch, root, "rx_first_lines", "rx", cleaning.typed_rx_lines, cleaning.rx_from_first_lines
+    write(first, state_path)
+    stored = new(spark.read.schema(first.schema).parquet(state_path))
+    write(table_rows(stored, also=("batch",)), table_path(root, table))
+
+
+TABLE_LINES = {
+    "calls": (cleaning.typed_call_lines, cleaning.calls_from_first_lines),
+    "rx": (cleaning.typed_rx_lines, cleaning.rx_from_first_lines),
+}
+
+
+def load_batch(lines: DataFrame, batch: int, root: str, table: str) -> DataFrame:
+    """Load one numbered batch of lines into table `calls` or `rx`; returns the batch's new rows."""
+    load_first_lines(
+        lines.withColumn("batch", F.lit(batch).cast("long")), root, table, *TABLE_LINES[table], lambda t: t.where(F.col("batch") < batch), lambda t: t.where(F.col("batch") == batch)
     )
+    return stored_rows(lines.sparkSession, root, table, batches=True).where(F.col("batch") == batch).drop("batch")
 
 
 def incremental_calls_load(spark: SparkSession, call_export: DataFrame, root: str) -> DataFrame:
-    """Load every not yet loaded batch of `call_export`, oldest `exported_at` first,
-    then return the calls table.
+    """Load every not yet loaded batch of `call_export` in one pass, then return the calls table.
 
-    After each batch the table equals a full clean of all batches loaded so far.
-    A batch is recorded in `loaded_batches` only after its partitions are
-    written, so a stopped run resumes at the first unrecorded batch and redoes
-    at most that one. Only batch ids reach the driver.
+    The table then equals a full clean of all batches loaded so far, as the first
+    line of a key lies in its earliest batch. An export without batch times is one
+    batch. Batches are recorded in `loaded_batches` after their partitions are
+    written, so a stopped run is repeated whole.
     """
     loaded_path = table_path(claim_root(spark, root), LOADED)
-    done = set()
-    if path_exists(spark, loaded_path):
-        done = {r["batch"] for r in spark.read.parquet(loaded_path).collect()}
-    batch_id = F.unix_micros(F.col("exported_at"))
-    batches = [r["batch"] for r in call_export.select(batch_id.alias("batch")).distinct().orderBy("batch").collect()]
-    for batch in batches:
-        if batch in done:
-            continue
-        load_call_batch(spark, call_export.where(batch_id == F.lit(batch)), batch, root)
-        spark.createDataFrame([(batch,)], "batch long").write.mode("append").parquet(loaded_path)
-    return stored_calls(spark, root)
 
+    def loaded() -> DataFrame:
+        if not path_exists(spark, loaded_path):
+            return spark.createDataFrame([], "batch long")
+        return spark.read.schema("batch long").parquet(loaded_path).distinct()
 
-def stored_calls(spark: SparkSession, root: str) -> DataFrame:
-    """The calls table under `root`, in the clean schema."""
-    return spark.read.parquet(table_path(root, "calls")).select("call_id", "rep_id", "hcp_id", "call_date", "channel")
+    lines = call_export.withColumn("batch", F.coalesce(F.unix_micros("exported_at"), F.lit(0)))
+    new = lines.join(loaded(), "batch", "left_anti")
+    load_first_lines(new, root, "calls", *TABLE_LINES["calls"], lambda t: t.join(loaded(), "batch", "left_semi"), lambda t: t.join(loaded(), "batch", "left_anti"))
+    new.select("batch").distinct().write.mode("append").parquet(loaded_path)
+    return stored_rows(spark, root, "calls")
 
 
-def stored_rx(spark: SparkSession, root: str) -> DataFrame:
-    """The rx table under `root`, in the clean schema."""
-    return spark.read.parquet(table_path(root, "rx")).select("rx_id", "hcp_id", "product", "month", "trx", "nrx")
+def stored_rows(spark: SparkSession, root: str, table: str, batches: bool = False) -> DataFrame:
+    """A table loaded by batch, in its declared schema; with `batches` also each row's batch."""
+    schema = StructType([*SCHEMAS[table].fields, StructField("batch", LongType())])
+    rows = spark.read.schema(schema).parquet(table_path(root, table))
+    return rows if batches else rows.drop("batch")
 
 
 # The same results stated in DuckDB SQL over views named like the exports;
@@ -200,10 +177,4 @@ UNION ALL SELECT 'hcps', (SELECT COUNT(*) FROM hcp_export), (SELECT COUNT(*) FRO
 UNION ALL SELECT 'calls', (SELECT COUNT(*) FROM call_export), (SELECT COUNT(*) FROM calls)
 UNION ALL SELECT 'rx', (SELECT COUNT(*) FROM rx_export), (SELECT COUNT(*) FROM rx)"""
 
-ANALYSIS_REPORT_SQL = f"""
-SELECT 'hcp_segmentation' AS analysis, (SELECT COUNT(*) FROM ({segmentation.HCP_SEGMENTATION_SQL})) AS rows
-UNION ALL SELECT 'call_plan_gap', (SELECT COUNT(*) FROM ({callplan.CALL_PLAN_GAP_SQL}))
-UNION ALL SELECT 'incentive_payout', (SELECT COUNT(*) FROM ({incentives.INCENTIVE_PAYOUT_SQL}))
-UNION ALL SELECT 'channel_lift', (SELECT COUNT(*) FROM ({rxtrends.CHANNEL_LIFT_SQL}))"""
-
 CSV_EXPORT_SQL = f"WITH {cleaning.CLEAN_TABLES_CTES}\nSELECT COUNT(*) AS rows_written FROM calls"

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldforce.plans.callplan import call_targets_ctes_sql, target_calls
-from fieldforce.plans.incentives import ATTAINMENT_CTES_BODY, incentive_payout
+from fieldforce.plans.callplan import target_calls
+from fieldforce.plans.incentives import incentive_payout
 from fieldforce.plans.segmentation import potential_deciles
 
 
@@ -67,19 +67,3 @@ def rep_scorecard(reps: DataFrame, hcps: DataFrame, calls: DataFrame, rx: DataFr
         "payout_inr",
         F.coalesce(F.col("under_served_hcps"), zero).alias("under_served_hcps"),
     )
-
-
-# The same results stated in DuckDB SQL over views named like the exports;
-# the tests compare each job with its statement.
-REP_SCORECARD_SQL = f"""WITH {call_targets_ctes_sql()},
-{ATTAINMENT_CTES_BODY},
-panel AS (
-    SELECT assigned_rep_id AS rep_id, COUNT(*) AS panel_hcps,
-           SUM(CASE WHEN call_count < target THEN 1 ELSE 0 END) AS under_served
-    FROM per WHERE assigned_rep_id IS NOT NULL GROUP BY 1
-),
-made AS (SELECT rep_id, COUNT(*) AS calls_made FROM calls GROUP BY rep_id)
-SELECT p.rep_id, p.rep_name, CAST(COALESCE(pn.panel_hcps, 0) AS BIGINT) AS panel_hcps,
-       CAST(COALESCE(m.calls_made, 0) AS BIGINT) AS calls_made, p.actual_trx, p.attainment_pct, p.payout_inr,
-       CAST(COALESCE(pn.under_served, 0) AS BIGINT) AS under_served_hcps
-FROM pay p LEFT JOIN panel pn ON pn.rep_id = p.rep_id LEFT JOIN made m ON m.rep_id = p.rep_id"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,9 +65,15 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def full_path(path: str) -> str:
+    """A path that doesn't depend on the working directory; one with a scheme is taken as it is."""
+    path = re.sub("^file:/+", "/", path)
+    return path.rstrip("/") if re.match("[a-zA-Z][a-zA-Z0-9+.-]*:", path) else os.path.abspath(path)
+
+
 def source_tag(path: str) -> str:
     """A short stable name for a source folder and library version, so that job
     state is resumed only by the same code over the same source."""
     from fieldforce import __version__
 
-    return hashlib.sha1(f"{os.path.abspath(path)}|{__version__}".encode()).hexdigest()[:12]
+    return hashlib.sha1(f"{full_path(path)}|{__version__}".encode()).hexdigest()[:12]

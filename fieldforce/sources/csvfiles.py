@@ -31,6 +31,7 @@ def write_csv(df: DataFrame, path: str) -> int:
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

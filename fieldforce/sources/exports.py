@@ -2,73 +2,42 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldforce.model import EXPORT_COLUMNS, export_schema
-from fieldforce.operators.ranking import with_global_rank
+from fieldforce.sources.tables import path_exists
+
 
+#: Standard CSV: quotes inside a quoted field are doubled, and it may hold line breaks.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-def export_path(folder: str, name: str) -> str:
-    """Path of export `name` in `folder`: `<name>.parquet`, else `<name>.csv`."""
-    parquet = os.path.join(folder, f"{name}.parquet")
-    if folder.startswith(("s3:", "s3a:", "gs:", "abfs:", "hdfs:")) or os.path.exists(parquet):
-        return parquet
-    return os.path.join(folder, f"{name}.csv")
+
+def export_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Path of export `name` in `folder`: `<name>.parquet`, else `<name>.csv`, on whatever store holds it."""
+    parquet, csv = (f"{folder.rstrip('/')}/{name}.{kind}" for kind in ("parquet", "csv"))
+    return csv if not path_exists(spark, parquet) and path_exists(spark, csv) else parquet
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw export with its export columns as strings.
 
-    Parquet landings are read as they are; a CSV export is read with a header and
-    no type inference, so `41.0` and `NA` arrive as written. A CSV file has no
-    landing columns, so `line_no` is rebuilt from file path, block and position,
-    which follows file order,
-    with a distributed rank rather than one global window.
+    Parquet landings are read as they are; a CSV export is read with a header and no
+    type inference, so `41.0` and `NA` arrive as written. A CSV file has no landing
+    columns: `line_no` is made from the file's place by name and the line's place in
+    the file, so it follows file order with gaps, and there is no batch time.
     """
     if name not in EXPORT_COLUMNS:
         raise KeyError(f"unknown export {name!r}")
-    path = export_path(folder, name)
-    if path.endswith(".csv"):
-        text = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
-        ordered = text.select(
-            "*",
-            F.col("_metadata.file_path").alias("__file"),
-            F.col("_metadata.file_block_start").alias("__block"),
-            F.monotonically_increasing_id().alias("__pos"),
-        )
-        numbered = with_global_rank(ordered, ["__file", "__block", "__pos"], rank_col="line_no")
-        cols = [F.col("line_no")]
-        if "exported_at" in export_schema(name).fieldNames():
-            cols.append(F.lit(None).cast("timestamp").alias("exported_at"))
-        cols += [F.col(c).cast("string") for c in EXPORT_COLUMNS[name]]
-        return numbered.select(*cols)
-    df = spark.read.parquet(path)
-    cols = [F.col(f.name).cast(f.dataType) for f in export_schema(name).fields]
-    return spread_small_scan(df.select(*cols))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the session has cores.
-
-    A landing of one file with one large row group scans as a single task, which
-    would then parse every text cell alone. Such a scan is hash-partitioned by
-    `line_no` (repeatable on retry, copies of a line stay together) and adaptive
-    execution sizes the partitions. A landing of many files already yields more
-    tasks than cores and is read as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition("line_no")
+    path = export_path(spark, folder, name)
+    if not path.endswith(".csv"):
+        return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in export_schema(name).fields])
+    text = spark.read.options(**CSV_OPTIONS).csv(path)
+    files = spark.createDataFrame([(file, i) for i, file in enumerate(sorted(text.inputFiles()))], "__file string, __place long")
+    placed = text.withColumns({"__file": F.input_file_name(), "__line": F.monotonically_increasing_id()}).join(F.broadcast(files), "__file")
+    # The low 33 bits count the rows of a task, which reads a file from start to end.
+    made = {"line_no": F.shiftleft("__place", 33) + F.col("__line").bitwiseAND((1 << 33) - 1) + 1, "exported_at": F.lit(None).cast("timestamp")}
+    return placed.withColumns(made).select(*[F.col(f.name).cast(f.dataType) for f in export_schema(name).fields])
 
 
 def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

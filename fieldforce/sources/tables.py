@@ -6,13 +6,11 @@ session catalog. Writing replaces a table in full, so a rerun is idempotent.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldforce.model import SCHEMAS
-from fieldforce.session import source_tag, warehouse_root
+from fieldforce.session import full_path, source_tag, warehouse_root
 
 
 def job_root(spark: SparkSession, export_dir: str, job: str) -> str:
@@ -70,6 +68,8 @@ def save_table(df: DataFrame, root: str, name: str, database: str | None = None)
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet LOCATION '{path}'")
+        # An earlier load may have stored the table under another root.
+        spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {database}.{name}")
     return spark.read.parquet(path)
 
@@ -90,7 +90,8 @@ def load_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def same_place(a: str, b: str) -> bool:
-    return os.path.abspath(a.replace("file:", "")) == os.path.abspath(b.replace("file:", ""))
+    """Whether two paths name one folder; `file:` and no scheme mean the same."""
+    return full_path(a) == full_path(b)
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:

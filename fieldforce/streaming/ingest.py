@@ -27,13 +27,13 @@ COUNT_DELTAS = "call_count_deltas"
 def read_export_stream(
     spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The files of export `name` landing in `folder` (`<name>*.parquet`) as a
-    stream of lines with the export schema. Files are taken oldest first, so
+    """The files of export `name` landing in `folder` (`<name>*.parquet`, each a file
+    or a folder of part files) as a stream of lines with the export schema. Files are taken oldest first, so
     lines arrive in export order when each batch lands as its own file."""
-    reader = spark.readStream.schema(export_schema(name)).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(export_schema(name))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, every: str | None):
@@ -51,7 +51,7 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 
 def _call_handler(spark: SparkSession, root: str, count_deltas: bool) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, epoch: int) -> None:
-        new = refresh.load_call_batch(spark, batch, epoch, root)
+        new = refresh.load_batch(batch, epoch, root, "calls")
         if count_deltas:
             delta = new.groupBy("hcp_id", month_start("call_date").alias("month"), "channel").agg(
                 F.count(F.lit(1)).alias("calls")
@@ -72,7 +72,7 @@ def ingest_calls(spark: SparkSession, stream: DataFrame, root: str, count_deltas
     arrives.
     """
     _run(stream, _call_handler(spark, root, count_deltas), table_path(claim_root(spark, root), "_checkpoint_calls"))
-    return refresh.stored_calls(spark, root)
+    return refresh.stored_rows(spark, root, "calls")
 
 
 def start_calls_ingest(
@@ -89,10 +89,10 @@ def ingest_rx(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Run the rx stream until it has read everything available; return table rx."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        refresh.load_rx_batch(spark, batch, epoch, root)
+        refresh.load_batch(batch, epoch, root, "rx")
 
     _run(stream, handle, table_path(claim_root(spark, root), "_checkpoint_rx"))
-    return refresh.stored_rx(spark, root)
+    return refresh.stored_rows(spark, root, "rx")
 
 
 def monthly_call_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +100,7 @@ def monthly_call_counts(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, table_path(root, COUNT_DELTAS)):
         return spark.createDataFrame([], "hcp_id long, month date, channel string, calls long")
     return (
-        spark.read.parquet(table_path(root, COUNT_DELTAS))
+        spark.read.schema("hcp_id long, month date, channel string, calls long, batch long").parquet(table_path(root, COUNT_DELTAS))
         .groupBy("hcp_id", "month", "channel")
         .agg(F.sum("calls").cast("long").alias("calls"))
     )
@@ -118,7 +118,7 @@ def _bucket(col: str):
 def _batches(spark: SparkSession, path: str) -> set[int]:
     if not path_exists(spark, path):
         return set()
-    return {r["batch"] for r in spark.read.parquet(path).select("batch").distinct().collect()}
+    return {r["batch"] for r in spark.read.schema("hcp_id long, batch long").parquet(path).select("batch").distinct().collect()}
 
 
 def refresh_lift_parts(spark: SparkSession, root: str) -> None:
@@ -146,12 +146,12 @@ def refresh_lift_parts(spark: SparkSession, root: str) -> None:
     for stream, path in (("calls", calls_path), ("rx", rx_path)):
         ids = [b for s_, b in pending if s_ == stream]
         if ids and path_exists(spark, path):
-            part = spark.read.parquet(path).where(F.col("batch").isin(ids)).select(_bucket("hcp_id").alias("b"))
+            part = spark.read.schema("hcp_id long, batch long").parquet(path).where(F.col("batch").isin(ids)).select(_bucket("hcp_id").alias("b"))
             touched = part if touched is None else touched.unionByName(part)
     buckets = [r["b"] for r in touched.distinct().collect()] if touched is not None else []
     if buckets:
-        calls = refresh.stored_calls(spark, root).where(_bucket("hcp_id").isin(buckets))
-        rx = refresh.stored_rx(spark, root).where(_bucket("hcp_id").isin(buckets))
+        calls = refresh.stored_rows(spark, root, "calls").where(_bucket("hcp_id").isin(buckets))
+        rx = refresh.stored_rows(spark, root, "rx").where(_bucket("hcp_id").isin(buckets))
         changes = rxtrends.monthly_rx_change(rx).where(F.col("prev_trx").isNotNull())
         parts = (
             rxtrends.call_months(calls)
@@ -173,7 +173,7 @@ def lift_from_parts(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], "channel string, avg_trx_change_after_call double")
     return (
-        spark.read.parquet(path)
+        spark.read.schema("channel string, change long, months long").parquet(path)
         .groupBy("channel")
         .agg(F.round(F.sum("change") / F.sum("months"), 2).alias("avg_trx_change_after_call"))
         .orderBy(F.col("avg_trx_change_after_call").desc_nulls_last(), "channel")

@@ -131,9 +131,9 @@ def test_rerunning_a_batch_replaces_it(spark, scratch_dir):
     root = os.path.join(scratch_dir, "rerun")
     first_batch = export.select("exported_at").distinct().orderBy("exported_at").first()[0]
     lines = export.where(F.col("exported_at") == first_batch)
-    once = refresh.load_call_batch(spark, lines, 0, root).collect()
-    again = refresh.load_call_batch(spark, lines, 0, root).collect()
-    stored = refresh.stored_calls(spark, root).collect()
+    once = refresh.load_batch(lines, 0, root, "calls").collect()
+    again = refresh.load_batch(lines, 0, root, "calls").collect()
+    stored = refresh.stored_rows(spark, root, "calls").collect()
     assert sorted(once, key=str) == sorted(again, key=str) == sorted(stored, key=str)
     assert len(stored) == cleaning.clean_calls(lines).count()
 
@@ -152,7 +152,7 @@ def test_running_ingest_service_picks_up_new_files(spark, scratch_dir):
     finally:
         query.stop()
     expected = cleaning.clean_calls(read_export(spark, src, "call_export"))
-    assert sorted(refresh.stored_calls(spark, root).collect(), key=str) == sorted(expected.collect(), key=str)
+    assert sorted(refresh.stored_rows(spark, root, "calls").collect(), key=str) == sorted(expected.collect(), key=str)
 
 
 def _has_line_exchange(df) -> bool:

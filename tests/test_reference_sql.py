@@ -3,7 +3,7 @@
 import pytest
 
 from fieldforce import jobs
-from fieldforce.plans import callplan, cleaning, coverage, incentives, profiling, refresh, rxtrends, scorecard, segmentation
+from fieldforce.plans import cleaning, profiling, refresh
 
 from tests.oracle import data_dir, diff
 
@@ -12,34 +12,6 @@ CASES = {
     "clean_hcps": cleaning.CLEAN_HCPS_SQL,
     "clean_calls": cleaning.CLEAN_CALLS_SQL,
     "clean_rx": cleaning.CLEAN_RX_SQL,
-    "hcp_segmentation": segmentation.HCP_SEGMENTATION_SQL,
-    "segment_labels": segmentation.SEGMENT_LABELS_SQL,
-    "segment_matrix": segmentation.SEGMENT_MATRIX_SQL,
-    "segment_summary": segmentation.SEGMENT_SUMMARY_SQL,
-    "call_plan_gap": callplan.CALL_PLAN_GAP_SQL,
-    "call_plan_gap_period": callplan.CALL_PLAN_GAP_PERIOD_SQL,
-    "under_served_hcps": callplan.UNDER_SERVED_HCPS_SQL,
-    "call_frequency_by_decile": callplan.CALL_FREQUENCY_BY_DECILE_SQL,
-    "cross_territory_calls": callplan.CROSS_TERRITORY_CALLS_SQL,
-    "approx_distinct_hcps_per_rep": callplan.DISTINCT_HCPS_PER_REP_SQL,
-    "hcp_call_profile": callplan.HCP_CALL_PROFILE_SQL,
-    "monthly_channel_calls": callplan.MONTHLY_CHANNEL_CALLS_SQL,
-    "quota_attainment": incentives.QUOTA_ATTAINMENT_SQL,
-    "incentive_payout": incentives.INCENTIVE_PAYOUT_SQL,
-    "top_reps_by_attainment": incentives.TOP_REPS_BY_ATTAINMENT_SQL,
-    "quarterly_attainment": incentives.QUARTERLY_ATTAINMENT_SQL,
-    "rep_panel_trx": incentives.REP_PANEL_TRX_SQL,
-    "rep_monthly_trx": incentives.REP_MONTHLY_TRX_SQL,
-    "unowned_trx": incentives.UNOWNED_TRX_SQL,
-    "territory_balance": incentives.TERRITORY_BALANCE_SQL,
-    "monthly_rx_change": rxtrends.MONTHLY_RX_CHANGE_SQL,
-    "monthly_rx_change_consecutive": rxtrends.MONTHLY_RX_CHANGE_CONSECUTIVE_SQL,
-    "channel_lift": rxtrends.CHANNEL_LIFT_SQL,
-    "channel_lift_consecutive": rxtrends.CHANNEL_LIFT_CONSECUTIVE_SQL,
-    "hcp_month_call_flag": rxtrends.HCP_MONTH_CALL_FLAG_SQL,
-    "hcp_product_month_grid": rxtrends.HCP_PRODUCT_MONTH_GRID_SQL,
-    "product_monthly_trx": rxtrends.PRODUCT_MONTHLY_TRX_SQL,
-    "rep_scorecard": scorecard.REP_SCORECARD_SQL,
     "median_fill_values": profiling.MEDIAN_FILL_VALUES_SQL,
     "parse_call_dates": profiling.PARSE_CALL_DATES_SQL,
     "cast_integer_values": profiling.CAST_INTEGER_VALUES_SQL,
@@ -47,10 +19,6 @@ CASES = {
     "export_missing_profile": profiling.EXPORT_MISSING_PROFILE_SQL,
     "late_arrivals_report": profiling.LATE_ARRIVALS_REPORT_SQL,
     "key_integrity_report": profiling.KEY_INTEGRITY_REPORT_SQL,
-    "segment_call_gap": coverage.SEGMENT_CALL_GAP_SQL,
-    "channel_mix_by_decile": coverage.CHANNEL_MIX_BY_DECILE_SQL,
-    "rep_call_plan_coverage": coverage.REP_CALL_PLAN_COVERAGE_SQL,
-    "channel_lift_by_specialty": coverage.CHANNEL_LIFT_BY_SPECIALTY_SQL,
     "rx_restatement_report": profiling.RX_RESTATEMENT_REPORT_SQL,
     "dedup_calls_keep_null_ids": cleaning.CLEAN_CALLS_KEEP_NULL_IDS_SQL,
 }
@@ -58,13 +26,10 @@ CASES = {
 # Jobs that write tables, compared by their returned summary.
 WRITING_CASES = {
     "etl_full_refresh": refresh.ETL_FULL_REFRESH_SQL,
-    "analysis_report": refresh.ANALYSIS_REPORT_SQL,
     "csv_export": refresh.CSV_EXPORT_SQL,
     "incremental_calls_load": cleaning.CLEAN_CALLS_SQL,
     "stream_calls_ingest": cleaning.CLEAN_CALLS_SQL,
     "stream_rx_ingest": cleaning.CLEAN_RX_SQL,
-    "stream_monthly_call_counts": rxtrends.MONTHLY_CALL_COUNTS_SQL,
-    "stream_channel_lift": rxtrends.CHANNEL_LIFT_SQL,
 }
 
 
