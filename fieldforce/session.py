@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,7 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None, **conf: str
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
@@ -33,17 +35,19 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None, **conf: str
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names in `spark.checkpoint.dir`."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return os.path.dirname(current.rstrip("/"))
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return root
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder for checkpoints, which driver and executors share.
+
+    A session takes it from `spark.checkpoint.dir`. Only a local session without one
+    gets a new temporary folder; on a cluster executors could not reach it.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and not context.master.split("[")[0] == "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="fieldforce-checkpoints-"))
+    return context.getCheckpointDir()
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
@@ -53,10 +57,7 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     sampled bounds of a range partitioning; a lost executor then rereads the
     checkpoint instead of recomputing different rows.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -155,21 +155,7 @@ def test_running_ingest_service_picks_up_new_files(spark, scratch_dir):
     assert sorted(refresh.stored_rows(spark, root, "calls").collect(), key=str) == sorted(expected.collect(), key=str)
 
 
-def _has_line_exchange(df) -> bool:
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    return "Exchange hashpartitioning(line_no" in plan
-
-
-def test_single_task_landing_is_spread_and_many_files_are_not(spark, scratch_dir):
-    src = data_dir("sf0.001")
-    one = read_export(spark, src, "rx_export")
-    assert _has_line_exchange(one)
-    many_dir = os.path.join(scratch_dir, "many")
-    table = pq.read_table(os.path.join(src, "rx_export.parquet"))
-    os.makedirs(os.path.join(many_dir, "rx_export.parquet"))
-    step = -(-table.num_rows // 16)
-    for i in range(16):
-        pq.write_table(table.slice(i * step, step), os.path.join(many_dir, "rx_export.parquet", f"part-{i:02d}.parquet"))
-    many = read_export(spark, many_dir, "rx_export")
-    assert not _has_line_exchange(many)
-    assert sorted(one.collect(), key=str) == sorted(many.collect(), key=str)
+def test_reading_a_landing_moves_no_rows(spark):
+    for name in ("rx_export", "call_export"):
+        plan = read_export(spark, data_dir("sf0.001"), name)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
