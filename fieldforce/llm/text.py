@@ -13,12 +13,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldforce.session import ensure_checkpoint_dir
+
 #: Bytes of text hashed at once; bounds the arrays that a Python worker holds.
 CHUNK_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables stored as `<name>.parquet` in a folder."""
+    ensure_checkpoint_dir(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -49,10 +52,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, text: str, label: str, k
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new path for interim data in the folder that driver and executors share."""
-    root = spark.sparkContext.getCheckpointDir()
-    if root is None:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    return f"{root}/{purpose}-{uuid.uuid4().hex}"
+    return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def delete_folder(spark: SparkSession, path: str) -> None:
