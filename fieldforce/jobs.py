@@ -124,6 +124,11 @@ def rep_call_plan_coverage(spark: SparkSession, export_dir: str) -> DataFrame:
     return coverage.rep_call_plan_coverage(_hcps(spark, export_dir), _calls(spark, export_dir), period=PLAN_YEAR)
 
 
+def rep_channel_trend(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per calling rep and month, the calls and the in-person share, to see reps shifting to remote channels."""
+    return callplan.rep_channel_trend(_calls(spark, export_dir))
+
+
 def channel_lift_by_specialty(spark: SparkSession, export_dir: str) -> DataFrame:
     """Per specialty and channel: HCP-months with a call and their mean TRx change."""
     return coverage.channel_lift_by_specialty(
