@@ -39,7 +39,7 @@ def hashed_features(hasher: WordHasher, texts: list[bytes]) -> tuple[np.ndarray,
 
 
 def fit_ftrl(
-    rows: list[np.ndarray], labels: np.ndarray, alpha: float = 2.0, beta: float = 1.0, l1: float = 3.0, l2: float = 0.0, epochs: int = 3
+    rows: list[np.ndarray], labels: np.ndarray, alpha: float = 2.0, beta: float = 1.0, l1: float = 6.0, l2: float = 0.0, epochs: int = 3
 ) -> np.ndarray:
     """Weights of all coordinates; the last one, at index 2**HASH_BITS, is the intercept."""
     z, n = np.zeros((1 << HASH_BITS) + 1), np.zeros((1 << HASH_BITS) + 1)
