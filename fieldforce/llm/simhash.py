@@ -19,6 +19,8 @@ from fieldforce.llm.text import SPACED, encoded, read_table, words
 
 SHINGLE_WORDS = 3
 RADIUS = 3
+#: Fingerprints that are compared in one bucket; larger buckets are split.
+BUCKET = 4096
 
 
 def simhash(text: bytes, size: int = SHINGLE_WORDS) -> int:
@@ -53,19 +55,25 @@ def fingerprint(text: Column, size: int = SHINGLE_WORDS) -> Column:
     return hashed(encoded(text))
 
 
-def covering_masks(radius: int) -> np.ndarray:
-    """2**(radius+1)-1 masks of 64 bits: for any `radius` bits, one mask holds none of them.
+def covering_masks(radius: int, free: int = -1) -> np.ndarray:
+    """2**(radius+1)-1 masks over the free bits: for any `radius` of these, one mask holds none of them.
 
-    Each bit gets a non-zero vector of radius+1 binary digits and each mask another
+    Each free bit gets a non-zero vector of radius+1 binary digits and each mask another
     such vector; the mask holds the bits whose vector has an odd product with its own.
     The vectors of `radius` bits leave at least one mask vector orthogonal to all.
     """
     vectors = np.arange(1, 2 ** (radius + 1))
-    of_bit = vectors[np.arange(64) % len(vectors)]
-    odd = np.bitwise_count(vectors[:, None] & of_bit[None, :]) % 2 == 1
+    bits = np.flatnonzero(np.unpackbits(np.array([free], np.int64).view(np.uint8)))
+    odd = np.zeros((len(vectors), 64), bool)
+    odd[:, bits] = np.bitwise_count(vectors[:, None] & vectors[np.arange(len(bits)) % len(vectors)]) % 2 == 1
     return np.packbits(odd, axis=1).view(np.int64).ravel()
 
 
+def finer_masks(radius: int, mask: int) -> np.ndarray:
+    """Masks that split the fingerprints agreeing on a mask: any pair of them within the radius agrees on one of these too."""
+    return mask | covering_masks(radius, ~mask)
+
+
 def distance(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
     """Number of differing bits. Counted unsigned, as NumPy counts those of a negative number's absolute value."""
     return np.bitwise_count(np.asarray(a ^ b).view(np.uint64))
@@ -90,14 +98,27 @@ def spanning_links(prints: np.ndarray, radius: int) -> list[tuple[int, int]]:
     return links
 
 
-def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+def links(prints: DataFrame, radius: int = RADIUS, bucket: int = BUCKET) -> DataFrame:
     """(a, b): links between distinct fingerprints `f` that connect all pairs within the radius.
 
-    Fingerprints meet where they agree on a mask. The rows are dealt out by mask and
-    masked value and read in sorted order, so a task holds one such bucket at a time.
+    Fingerprints meet in a bucket where they agree on a mask. Buckets of one are left
+    out; those of more than `bucket` are split by finer masks before they are gathered,
+    which loses no pair. At radius 3 those leave 16 bits open, so no part holds more
+    than 65,536 fingerprints however many there are.
     """
-    masks = F.array(*[F.struct(F.lit(i).cast("byte").alias("m"), F.col("f").bitwiseAND(F.lit(int(mask))).alias("k")) for i, mask in enumerate(covering_masks(radius))])
-    placed = prints.select("f", F.inline(masks)).repartition("m", "k").sortWithinPartitions("m", "k")
+
+    def keyed(numbers: range, masks: np.ndarray) -> Column:
+        return F.array(*[F.struct(F.lit(i).alias("m"), F.col("f").bitwiseAND(F.lit(int(mask))).alias("k")) for i, mask in zip(numbers, masks, strict=True)])
+
+    masks = covering_masks(radius)
+    n = len(masks)
+    placed = prints.select("f", F.inline(keyed(range(n), masks)))
+    shared = placed.groupBy("m", "k").agg(F.count("*").alias("size")).filter("size > 1")
+    parts = F.lit(None)
+    for i, mask in enumerate(masks):
+        parts = F.when(F.col("m") == i, keyed(range(n * (i + 1), n * (i + 2)), finer_masks(radius, int(mask)))).otherwise(parts)
+    split = F.when(F.col("size") <= bucket, F.array(F.struct("m", "k"))).otherwise(parts)
+    placed = placed.join(shared, ["m", "k"]).select("f", F.inline(split)).repartition("m", "k").sortWithinPartitions("m", "k")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = np.empty((0, 3), np.int64)
