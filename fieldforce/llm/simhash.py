@@ -107,17 +107,14 @@ def links(prints: DataFrame, radius: int = RADIUS, bucket: int = BUCKET) -> Data
     than 65,536 fingerprints however many there are.
     """
 
-    def keyed(numbers: range, masks: np.ndarray) -> Column:
-        return F.array(*[F.struct(F.lit(i).alias("m"), F.col("f").bitwiseAND(F.lit(int(mask))).alias("k")) for i, mask in zip(numbers, masks, strict=True)])
+    def keyed(masks: Column, first: Column) -> Column:
+        return F.transform(masks, lambda mask, i: F.struct((first + i).alias("m"), F.col("f").bitwiseAND(mask).alias("k")))
 
     masks = covering_masks(radius)
-    n = len(masks)
-    placed = prints.select("f", F.inline(keyed(range(n), masks)))
+    finer = [F.array(*[F.lit(int(m)) for m in finer_masks(radius, int(mask))]) for mask in masks]
+    placed = prints.select("f", F.inline(keyed(F.array(*[F.lit(int(m)) for m in masks]), F.lit(0))))
     shared = placed.groupBy("m", "k").agg(F.count("*").alias("size")).filter("size > 1")
-    parts = F.lit(None)
-    for i, mask in enumerate(masks):
-        parts = F.when(F.col("m") == i, keyed(range(n * (i + 1), n * (i + 2)), finer_masks(radius, int(mask)))).otherwise(parts)
-    split = F.when(F.col("size") <= bucket, F.array(F.struct("m", "k"))).otherwise(parts)
+    split = F.when(F.col("size") <= bucket, F.array(F.struct("m", "k"))).otherwise(keyed(F.array(*finer)[F.col("m")], (F.col("m") + 1) * len(masks)))
     placed = placed.join(shared, ["m", "k"]).select("f", F.inline(split)).repartition("m", "k").sortWithinPartitions("m", "k")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
