@@ -15,6 +15,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldforce.functions.dates import utc_day
+from fieldforce.functions.values import integer_value
 from fieldforce.operators import faults
 from fieldforce.plans import callplan, cleaning, coverage, incentives, profiling, refresh, rxtrends, segmentation
 from fieldforce.plans.planning import assign_territories as _assign_territories
@@ -151,6 +153,16 @@ def under_served_hcps(spark: SparkSession, export_dir: str) -> DataFrame:
     return callplan.under_served_hcps(_hcps(spark, export_dir), _calls(spark, export_dir))
 
 
+def lapsed_panel_hcps(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Top-potential panel HCPs without a call in the 90 days before the latest export batch."""
+    older = read_export(spark, export_dir, "call_export")
+    recent = read_export(spark, export_dir, "call_export", landing="recent_call_export")
+    # Both count as one export in which the recent lines follow the older ones.
+    lines = older.unionByName(recent.withColumn("line_no", F.col("line_no") + F.lit(1 << 62)))
+    as_of = older.select("exported_at").unionByName(recent.select("exported_at")).agg(F.max("exported_at").alias("last")).select(utc_day("last").alias("day"))
+    return coverage.lapsed_panel_hcps(_hcps(spark, export_dir), cleaning.clean_calls(lines), as_of)
+
+
 def call_frequency_by_decile(spark: SparkSession, export_dir: str) -> DataFrame:
     """Per potential decile: HCPs, calls, mean calls and HCPs never called."""
     return callplan.call_frequency_by_decile(_hcps(spark, export_dir), _calls(spark, export_dir))
@@ -199,6 +211,12 @@ def quarterly_attainment(spark: SparkSession, export_dir: str) -> DataFrame:
     return incentives.quarterly_attainment(_reps(spark, export_dir), _hcps(spark, export_dir), _rx(spark, export_dir))
 
 
+def restated_trx_by_rep(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per owning rep and quarter, the TRx change that later correction lines would make."""
+    lines = read_export(spark, export_dir, "rx_export").select(integer_value("rx_id").alias("rx_id"), "line_no", integer_value("trx").alias("trx"))
+    return incentives.restated_trx_by_rep(_reps(spark, export_dir), _hcps(spark, export_dir), _rx(spark, export_dir), lines)
+
+
 def rep_panel_trx(spark: SparkSession, export_dir: str) -> DataFrame:
     """Per owner id: panel HCPs and their TRx."""
     return incentives.rep_panel_trx(_hcps(spark, export_dir), _rx(spark, export_dir))
@@ -376,6 +394,14 @@ def etl_full_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
     return refresh.etl_full_refresh(spark, export_dir, job_root(spark, export_dir, "tables"))
 
 
+def regional_sales_review(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Load the exports as SQL tables reps, hcps, calls and rx of the current database; review sales per region from them."""
+    database = spark.catalog.currentDatabase()
+    refresh.etl_full_refresh(spark, export_dir, job_root(spark, export_dir, "named_tables"), database=database)
+    # With its database, as a temporary view of the same name would come first.
+    return incentives.regional_sales_review(*[spark.table(f"{database}.{name}") for name in ("reps", "hcps", "calls", "rx")])
+
+
 def analysis_report(spark: SparkSession, export_dir: str) -> DataFrame:
     """Refresh the clean tables, then write the four analyses as tables."""
     tables = job_root(spark, export_dir, "tables")

@@ -107,8 +107,11 @@ def export_missing_profile(exports: dict[str, DataFrame], tokens: tuple[str, ...
         token = v.isNotNull() & v.isin(*tokens)
         present = v.isNotNull() & ~v.isin(*tokens)
         zero = F.lit(0).cast("long")
+        # One text without lines per column keeps the columns of an empty export.
+        every = texts.sparkSession.createDataFrame([(c, None, 0) for c in cols], "column_name string, value string, __n long")
         parts.append(
-            texts.groupBy("column_name")
+            texts.unionByName(every)
+            .groupBy("column_name")
             .agg(
                 F.sum(n).alias("lines"),
                 F.coalesce(F.sum(F.when(v.isNull(), n)), zero).alias("null_values"),

@@ -19,8 +19,8 @@ def export_path(spark: SparkSession, folder: str, name: str) -> str:
     return csv if not path_exists(spark, parquet) and path_exists(spark, csv) else parquet
 
 
-def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw export with its export columns as strings.
+def read_export(spark: SparkSession, folder: str, name: str, landing: str | None = None) -> DataFrame:
+    """One raw export with its export columns as strings; `landing` names its file if that differs.
 
     Parquet landings are read as they are; a CSV export is read with a header and no
     type inference, so `41.0` and `NA` arrive as written. A CSV file has no landing
@@ -29,7 +29,7 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     if name not in EXPORT_COLUMNS:
         raise KeyError(f"unknown export {name!r}")
-    path = export_path(spark, folder, name)
+    path = export_path(spark, folder, landing or name)
     if not path.endswith(".csv"):
         return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in export_schema(name).fields])
     text = spark.read.options(**CSV_OPTIONS).csv(path)
