@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldforce.llm.text import SPACED, encoded, read_table, words
+from fieldforce.llm.text import ROW, SPACED, encoded, read_table, with_row_number, words
 
 BLOCK_WORDS = 64
 SHARDS = 64
@@ -169,7 +169,11 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes words from, with size, source_size, target and taken beside their columns."""
-    takes = mix_sources(docs).filter("taken > 0").dropDuplicates(["doc_id"])
-    new = ["size", "source_size", "target", "taken"]
-    return docs.drop(*new).join(takes, "doc_id")
+    """The documents that the mix takes words from, with size, source_size, target and taken beside their columns.
+
+    Rows that repeat an id, or have none, count as documents of their own. `docs` must be
+    a stored table, as rows are told apart by place.
+    """
+    numbered = with_row_number(docs)
+    takes = mix_sources(numbered, key=ROW).filter("taken > 0")
+    return numbered.drop("size", "source_size", "target", "taken").join(takes, ROW).drop(ROW)

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldforce.llm.text import SPACED, encoded, read_table, words
+from fieldforce.llm.text import ROW, SPACED, encoded, read_table, with_row_number, words
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -185,10 +185,13 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group, all columns unchanged.
+    """One document of each group, that with the smallest id, all columns unchanged.
 
-    Rows that repeat one id stay or go together; rows without an id stay.
+    Of rows that repeat the smallest id one stays. A row without an id stays only if its
+    whole group has none. `docs` must be a stored table, as rows are told apart by place.
     """
-    groups = near_duplicates(docs)
-    later = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    numbered = with_row_number(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    groups = near_duplicates(numbered.select("text", order.alias("place")), key="place")
+    later = groups.filter(F.col("place")[ROW] != F.col("component_id")[ROW]).select(F.col("place")[ROW].alias(ROW))
+    return numbered.join(later, ROW, "left_anti").select(*docs.columns)

@@ -25,6 +25,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+#: Column that tells the rows of a stored table apart.
+ROW = "_row_number"
+
+
+def with_row_number(stored: DataFrame) -> DataFrame:
+    """Number the rows of a table read from files; the numbers are the same each time it is read."""
+    return stored.withColumn(ROW, F.monotonically_increasing_id())
+
+
 def encoded(text: Column) -> Column:
     """Text as UTF-8 bytes, empty for null: what the Python side of an operator receives."""
     return F.coalesce(text.cast("binary"), F.lit(b""))
