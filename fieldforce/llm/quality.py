@@ -130,7 +130,7 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "
     values = sample.select("y", "s", array_to_vector(F.array(*[F.col("s")[name] for name in STATISTICS])).alias("x"))
     forest = RandomForestClassifier(labelCol="y", featuresCol="x", numTrees=24, maxDepth=3, maxBins=64, featureSubsetStrategy="onethird", seed=11)
     rules = sorted(tree_rules(forest.fit(values).toDebugString))
-    matrix = sample.select("y", array_to_vector(F.array(*[holds(rule, F.col("s")) for rule in rules])).alias("x"))
+    matrix = sample.select("y", array_to_vector(F.array(*[holds(rule, F.col("s")) for rule in rules])).alias("x")).checkpoint()
     lasso = LogisticRegression(labelCol="y", featuresCol="x", elasticNetParam=1.0, regParam=0.001, maxIter=60).fit(matrix)
     weights = {rule: float(w) for rule, w in zip(rules, lasso.coefficients, strict=True) if w}
     return RuleModel(float(lasso.intercept), weights)
