@@ -29,7 +29,7 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; returns the documents of the mix."""
+    """Apply all stages to the documents of a folder; returns the passages of the mix."""
     docs, folder = read_table(spark, sf_dir, "documents"), shared_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")

@@ -9,6 +9,7 @@ after all others of its source. A join on block numbers gives the documents.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -113,10 +114,11 @@ def source_plan(sizes: DataFrame) -> pd.DataFrame:
 
 
 def mixed_blocks(spark: SparkSession, sizes: DataFrame, plan: pd.DataFrame, block: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 1) -> DataFrame:
-    """What fills the mix: (shard, slot, row, first_word, n_words), one row per piece of a document.
+    """What fills the mix: (shard, slot, slot_word, row, first_word, n_words), one row per piece of a document.
 
     Takes (row, size, s) per document, where s is the place of its source in the plan.
-    The pieces of a slot make up one block; `first_word` counts from 0 in the document.
+    The pieces of a slot in order of `slot_word` make up one block; `slot_word` counts
+    from 0 in the block and `first_word` from 0 in the document.
     """
     totals = [int(n) for n in plan.source_size]
     counts = draw_slots(list(plan.target), totals, block, shards, MAX_REPEATS, seed)
@@ -143,15 +145,12 @@ def mixed_blocks(spark: SparkSession, sizes: DataFrame, plan: pd.DataFrame, bloc
     pieces = placed.select("*", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))).alias("block"))
     first = F.greatest(F.lit(0), F.col("block") * block - F.col("start"))
     last = F.least(F.col("size"), (F.col("block") + 1) * block - F.col("start"))
-    return slots.join(pieces, ["s", "block"]).select("shard", "slot", "row", first.alias("first_word"), (last - first).alias("n_words"))
+    within_slot = F.col("start") + first - F.col("block") * block
+    return slots.join(pieces, ["s", "block"]).select("shard", "slot", within_slot.alias("slot_word"), "row", first.alias("first_word"), (last - first).alias("n_words"))
 
 
-def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
-    """One row per document: its key, size, source_size, target of its source and the words taken from it.
-
-    Words are runs without white space, null texts have none. A document is taken at
-    most MAX_REPEATS times over. Documents without a source form one source.
-    """
+def planned(docs: DataFrame, text: str, source: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """The documents as (row, key, size, source_size, target) and the pieces of them that fill the mix."""
     spark = docs.sparkSession
     sizes = word_counts(docs, text, source, key)
     plan = source_plan(sizes)
@@ -159,7 +158,17 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key
         [(i, r.source, int(r.source_size), float(r.target)) for i, r in enumerate(plan.itertuples())], "s long, name string, source_size long, target double"
     )
     known = sizes.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("name")))
-    taken = mixed_blocks(spark, known, plan).groupBy("row").agg(F.sum("n_words").alias("taken"))
+    return known, mixed_blocks(spark, known, plan)
+
+
+def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
+    """One row per document: its key, size, source_size, target of its source and the words taken from it.
+
+    Words are runs without white space, null texts have none. A document is taken at
+    most MAX_REPEATS times over. Documents without a source form one source.
+    """
+    known, blocks = planned(docs, text, source, key)
+    taken = blocks.groupBy("row").agg(F.sum("n_words").alias("taken"))
     return known.join(taken, "row", "left").select(F.col("key").alias(key), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
@@ -168,12 +177,36 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(read_table(spark, folder, "documents"))
 
 
+_WORD = re.compile(rb"[^ \t\n\v\f\r]+")
+
+
+def cut(text: bytes, first: np.ndarray, count: np.ndarray) -> list[str]:
+    """The passages of `count` words from word `first` on, each as it stands in the text."""
+    spans = np.array([word.span() for word in _WORD.finditer(text)], np.int64).reshape(-1, 2)
+    return [text[a:b].decode("utf-8", "replace") for a, b in zip(spans[first, 0].tolist(), spans[first + count - 1, 1].tolist(), strict=True)]
+
+
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes words from, with size, source_size, target and taken beside their columns.
+    """The mix itself: one row per drawn piece of a document, with the piece as its text.
 
-    Rows that repeat an id, or have none, count as documents of their own. `docs` must be
-    a stored table, as rows are told apart by place.
+    `shard`, `slot` and `slot_word` order the pieces; those of a slot make up one block.
+    `first_word` is the place of the piece in its document and `taken` its number of
+    words, so a source's `taken` add up to about its `target`. Beside them stand size,
+    source_size and the other columns of the document. A passage drawn again is a row
+    again. Rows that repeat an id, or have none, count as documents of their own.
     """
     numbered = with_row_number(docs)
-    takes = mix_sources(numbered, key=ROW).filter("taken > 0")
-    return numbered.drop("size", "source_size", "target", "taken").join(takes, ROW).drop(ROW)
+    known, blocks = planned(numbered, "text", "source", ROW)
+    # All pieces of a document meet its text once, so that a long text isn't copied for each.
+    drawn = blocks.groupBy("row").agg(F.collect_list(F.struct("shard", "slot", "slot_word", "first_word", F.col("n_words").alias("taken"))).alias("_pieces"))
+    takes = known.join(drawn, "row").select(F.col("key").alias(ROW), "size", "source_size", "target", "_pieces")
+
+    @F.pandas_udf("array<string>")
+    def passages(texts: pd.Series, first: pd.Series, count: pd.Series) -> pd.Series:
+        return pd.Series([cut(*row) for row in zip(texts, first, count, strict=True)], dtype=object)
+
+    added = ["shard", "slot", "slot_word", "first_word", "taken"]
+    joined = numbered.drop("size", "source_size", "target", *added).join(takes, ROW)
+    texts = joined.withColumn("_texts", passages(encoded(F.col("text")), F.col("_pieces.first_word"), F.col("_pieces.taken")))
+    pieces = texts.withColumn("_piece", F.explode(F.arrays_zip("_pieces", "_texts"))).withColumn("text", F.col("_piece._texts"))
+    return pieces.select("*", "_piece._pieces.*").drop(ROW, "_pieces", "_texts", "_piece")
