@@ -3,24 +3,26 @@
 The filter holds a pair once for every doubling of its count. Asking for higher and
 higher levels until one is missing gives the count back to within a factor of two.
 It is cut into segments that tasks build side by side, has a fixed size, and goes to
-all workers. Rare words keep their exact counts and are looked up by a join.
+all workers. Rare words and all other pairs keep their exact counts and are looked up
+by a join, so that the model grows with the training texts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldforce.llm.text import SPACED, WordHasher, chunks, encoded, held_out, mix, read_table
+from fieldforce.llm.text import SPACED, WordHasher, chunks, encoded, held_out, mix, read_table, shared_folder
 
 #: Most frequent words whose counts are sent to all workers.
 VOCABULARY = 400_000
-#: Pairs are counted between words of this smaller vocabulary, and the most frequent are stored.
-PAIR_WORDS = 50_000
+#: Most frequent pairs of these words, which the filter holds.
 PAIRS = 2_000_000
 #: Weight of the pair estimate; the rest goes to the single word.
 PAIR_WEIGHT = 0.3
@@ -74,8 +76,8 @@ def stored_counts(segments: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return counts
 
 
-def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The rows (h, c) at or above the least count that at most `limit` rows reach."""
+def least_count(counts: DataFrame, limit: int) -> int:
+    """The least count c that at most `limit` rows reach."""
     per_count = counts.groupBy(F.floor(F.log2("c") * 16).alias("band")).agg(F.count("*").alias("n"), F.min("c").alias("least")).orderBy("band", ascending=False).collect()
     total, least = 0, 1 << 62
     for band in per_count:
@@ -83,7 +85,7 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
         if total > limit:
             break
         least = band.least
-    return counts.filter(F.col("c") >= least)
+    return least
 
 
 def _arrays(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -101,8 +103,25 @@ def _lookup(hashes: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndar
     return np.where(hashes[at] == keys, counts[at], 0)
 
 
-def _counted(texts: DataFrame, words: object = None) -> DataFrame:
-    """(h, c): exact counts of all tokens, or of the pairs between the words of a broadcast vocabulary."""
+def _counted(texts: DataFrame) -> DataFrame:
+    """(h, c): exact counts of all tokens."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher = WordHasher(SPACED)
+        for batch in batches:
+            texts = list(batch.t)
+            hashes, counts = np.unique(np.concatenate([tokens(hasher, texts[start:end])[0] for start, end in chunks(texts)]), return_counts=True)
+            yield pd.DataFrame({"h": hashes.view(np.int64), "c": counts})
+
+    return texts.mapInPandas(count, "h long, c long").groupBy("h").agg(F.sum("c").alias("c"))
+
+
+def _counted_pairs(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """(h, c, a, b, d): exact counts of all pairs of neighbouring tokens.
+
+    d is the count of the first word times one more than that of the second, as far as
+    the vocabulary has them. a and b are the hashes of the words that it lacks, else 0.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher(SPACED)
@@ -110,94 +129,118 @@ def _counted(texts: DataFrame, words: object = None) -> DataFrame:
             texts, found = list(batch.t), []
             for start, end in chunks(texts):
                 hashes, ends = tokens(hasher, texts[start:end])
-                if words is not None:
-                    known = _lookup(*words.value, hashes) > 0
-                    place, pairs = pair_hashes(hashes, ends)
-                    hashes = pairs[known[place] & known[place - 1]]
-                found.append(hashes)
-            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pd.DataFrame({"h": hashes.view(np.int64), "c": counts})
+                place, pairs = pair_hashes(hashes, ends)
+                found.append(np.stack((pairs, hashes[place - 1], hashes[place])))
+            pairs, first, second = np.concatenate(found, axis=1)
+            pairs, at, counts = np.unique(pairs, return_index=True, return_counts=True)
+            first, second = first[at], second[at]
+            a, b = _lookup(*vocabulary.value, first), _lookup(*vocabulary.value, second)
+            factor = np.where(a > 0, a, 1) * np.where(b > 0, b + 1.0, 1.0)
+            lacking = {"a": np.where(a > 0, 0, first.view(np.int64)), "b": np.where(b > 0, 0, second.view(np.int64))}
+            yield pd.DataFrame({"h": pairs.view(np.int64), "c": counts, **lacking, "d": factor})
 
-    return texts.mapInPandas(count, "h long, c long").groupBy("h").agg(F.sum("c").alias("c"))
+    counted = texts.mapInPandas(count, "h long, c long, a long, b long, d double")
+    return counted.groupBy("h").agg(F.sum("c").alias("c"), *[F.first(name).alias(name) for name in "abd"])
 
 
-def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", key: str = "doc_id", vocabulary_size: int = VOCABULARY, stored_pairs: int = PAIRS) -> DataFrame:
     """Score every text with a model of the training texts.
 
     Per row: key, n_tokens (words and one end), n_known (tokens seen in training),
     train_tokens, base_score (sum of log10 add-one word probabilities) and score (log10
     probability with word pairs). A null text is just an end token. Without training
     texts every token has probability 1. Rows that repeat a key are scored apart.
+    `vocabulary_size` words and `stored_pairs` pairs go to all workers, the rest is joined.
     """
     spark = docs.sparkSession
     learned = training.select(encoded(F.col(text)).alias("t"))
     counts = _counted(learned).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     divisor = total + distinct + 1
-    frequent = _arrays(most_frequent(counts, VOCABULARY))
-    vocabulary = spark.sparkContext.broadcast(frequent)
-    top = np.sort(frequent[1])[-PAIR_WORDS:][:1].sum()
-    common = spark.sparkContext.broadcast(tuple(part[frequent[1] > top] for part in frequent) if len(frequent[1]) > PAIR_WORDS else frequent)
-    pairs = most_frequent(_counted(learned, common).checkpoint(), PAIRS)
+    vocabulary = spark.sparkContext.broadcast(_arrays(counts.filter(F.col("c") >= least_count(counts, vocabulary_size))))
+    # The largest table of all; unlike a checkpoint, Parquet compresses it.
+    folder = shared_folder(spark, "pairs")
+    _counted_pairs(learned, vocabulary).write.parquet(folder)
+    pairs = spark.read.parquet(folder)
+    common = (F.col("a") == 0) & (F.col("b") == 0)
+    least = least_count(pairs.filter(common), stored_pairs)
+    stored = common & (F.col("c") >= least)
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"segment": rows.segment[:1], "bits": [filled_segment(rows.h.to_numpy().view(np.uint64), rows.c.to_numpy()).tobytes()]})
 
-    placed = pairs.withColumn("segment", (F.pmod("h", F.lit(SEGMENTS))).cast("int"))
+    placed = pairs.filter(stored).select("h", "c").withColumn("segment", (F.pmod("h", F.lit(SEGMENTS))).cast("int"))
     segments = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
     for row in placed.groupBy("segment").applyInPandas(fill, "segment int, bits binary").toLocalIterator():
         segments[row.segment] = np.frombuffer(row.bits, np.uint8)
     bloom = spark.sparkContext.broadcast(segments)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # The filter answers with powers of two; lower ones than any stored count are false.
+    lowest = 2.0 ** (int(least).bit_length() - 1)
+
+    @F.pandas_udf("n_tokens long, n_known long, base_score double, score double, asked array<long>")
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher(SPACED)
         for batch in batches:
-            texts = list(batch.t)
+            texts, parts = list(batch), []
             for start, end in chunks(texts):
                 found, ends = tokens(hasher, texts[start:end])
                 first = np.concatenate(([0], ends[:-1]))
                 seen = _lookup(*vocabulary.value, found)
-                base = np.log10((seen + 1) / divisor)
+                single = (seen + 1) / divisor
                 place, pair = pair_hashes(found, ends)
                 before = seen[place - 1]
-                stored = np.zeros(len(place))
-                asked = (before > 0) & (seen[place] > 0)
-                stored[asked] = stored_counts(bloom.value, pair[asked])
-                # After a frequent word, part of the probability belongs to the pairs that were stored.
-                weight = np.zeros(len(found))
+                held = np.zeros(len(place))
+                local = (before > 0) & (seen[place] > 0)
+                held[local] = stored_counts(bloom.value, pair[local])
+                held[held < lowest] = 0
+                # After a known word, part of the probability belongs to the pairs.
+                weight, joint = np.zeros(len(found)), np.zeros(len(found))
                 weight[place[before > 0]] = PAIR_WEIGHT
-                joint = np.zeros(len(found))
-                joint[place] = np.minimum(1, stored / np.maximum(before, 1))
-                single = (seen + 1) / divisor
+                joint[place] = np.minimum(1, held / np.maximum(before, 1))
                 full = np.log10(weight * joint + (1 - weight) * single)
-                rare = np.flatnonzero(seen == 0)
-                # The join below replaces what a rare word gets here for its count of 0.
-                owner = np.searchsorted(ends, rare, "right")
-                rows = batch.row.to_numpy()[start:end]
-                summary = pd.DataFrame({
-                    "row": rows, "h": rows, "n": 0, "n_tokens": np.diff(ends, prepend=0), "n_known": np.add.reduceat((seen > 0).astype(np.int64), first),
-                    "base_score": np.add.reduceat(base, first), "score": np.add.reduceat(full, first),
-                })
-                yield summary
-                if len(rare):
-                    tail = pd.DataFrame({"row": rows[owner], "h": found[rare].view(np.int64)}).value_counts(sort=False).reset_index(name="n")
-                    yield tail.assign(n_tokens=0, n_known=0, base_score=0.0, score=0.0)
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), encoded(F.col(text)).alias("t"))
-    parts = rows.select("row", "t").mapInPandas(score, "row long, h long, n long, n_tokens long, n_known long, base_score double, score double")
-    gain = F.when((F.col("n") > 0) & F.col("c").isNotNull(), F.col("n") * F.log10(F.col("c") + 1)).otherwise(0.0)
-    known = F.when(F.col("c").isNotNull(), F.col("n")).otherwise(0)
-    sums = (
-        parts.join(counts, "h", "left")
-        .groupBy("row")
+                # The join below adds what rare words and pairs outside the filter have beyond a count of 0.
+                rare, other = np.flatnonzero(seen == 0), np.flatnonzero((held == 0) & (~local | (least > 1)))
+                owner = np.searchsorted(ends, np.concatenate((rare, place[other])), "right")
+                order = np.argsort(owner, kind="stable")
+                asked = np.concatenate((found[rare], pair[other])).view(np.int64)[order]
+                sums = {name: np.add.reduceat(values, first) for name, values in (("n_known", (seen > 0).astype(np.int64)), ("base_score", np.log10(single)), ("score", full))}
+                by_text = np.split(asked, np.searchsorted(owner[order], np.arange(1, len(ends))))
+                parts.append(pd.DataFrame({"n_tokens": np.diff(ends, prepend=0), **sums, "asked": by_text}))
+            yield pd.concat(parts) if parts else pd.DataFrame(columns=["n_tokens", "n_known", "base_score", "score", "asked"])
+
+    # Pairs that aren't in the filter, with the counts of their rare words.
+    rest = pairs.filter(~stored)
+    firsts, seconds = counts.select(F.col("h").alias("a"), F.col("c").alias("first")), counts.select(F.col("h").alias("b"), (F.col("c") + 1).alias("second"))
+    # A pair's own hash stands in for words that need no lookup, so that these don't meet in one task.
+    lacking = [F.when(F.col(name) == 0, F.col("h")).otherwise(F.col(name)).alias(name) for name in "ab"]
+    rare = rest.filter(~common).select("h", "c", "d", *lacking).join(firsts, "a", "left").join(seconds, "b", "left")
+    rare = rare.select("h", "c", (F.col("d") * F.coalesce("first", F.lit(1)) * F.coalesce("second", F.lit(1))).alias("d"))
+    model = counts.withColumn("d", F.lit(None).cast("double")).union(rest.filter(common).select("h", "c", "d")).union(rare)
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), scored(encoded(F.col(text))).alias("s"))
+    # Each row also asks for its own number, so that none is lost.
+    asked = rows.select("row", "key", "s.n_tokens", "s.n_known", "s.base_score", "s.score", F.explode(F.concat(F.array("row"), "s.asked")).alias("h"))
+    word = F.col("c").isNotNull() & F.col("d").isNull()
+    after = F.when(F.col("h") == int(_END), 0.0).otherwise(math.log10(1 - PAIR_WEIGHT))
+    pair = F.log10(1 + F.col("c") / F.col("d") * (divisor * PAIR_WEIGHT / (1 - PAIR_WEIGHT)))
+    return (
+        asked.join(model, "h", "left")
+        .groupBy("row", "key", "n_tokens", "n_known", "base_score", "score")
         .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + known).alias("n_known"),
-            F.sum(F.col("base_score") + gain).alias("base_score"),
-            F.sum(F.col("score") + gain).alias("score"),
+            F.count(F.when(word, 1)).alias("known"),
+            F.sum(F.when(word, F.log10(F.col("c") + 1)).otherwise(0.0)).alias("base"),
+            F.sum(F.when(word, F.log10(F.col("c") + 1) + after).when(F.col("d").isNotNull(), pair).otherwise(0.0)).alias("full"),
+        )
+        .select(
+            F.col("key").alias(key),
+            "n_tokens",
+            (F.col("n_known") + F.col("known")).alias("n_known"),
+            F.lit(total).cast("long").alias("train_tokens"),
+            (F.col("base_score") + F.col("base")).alias("base_score"),
+            (F.col("score") + F.col("full")).alias("score"),
         )
     )
-    return rows.select("row", F.col("key").alias(key)).join(sums, "row").select(key, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
