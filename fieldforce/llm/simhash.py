@@ -188,7 +188,7 @@ def one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """One document of each group, that with the smallest id, all columns unchanged.
 
     Of rows that repeat the smallest id one stays. A row without an id stays only if its
-    whole group has none. `docs` must be a stored table, as rows are told apart by place.
+    whole group has none.
     """
     numbered = with_row_number(docs)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)

@@ -25,13 +25,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-#: Column that tells the rows of a stored table apart.
+#: Column that tells the rows of a table apart.
 ROW = "_row_number"
 
 
-def with_row_number(stored: DataFrame) -> DataFrame:
-    """Number the rows of a table read from files; the numbers are the same each time it is read."""
-    return stored.withColumn(ROW, F.monotonically_increasing_id())
+def with_row_number(docs: DataFrame) -> DataFrame:
+    """The table with its rows numbered, in a checkpoint.
+
+    How files are packed into partitions depends on the cores at hand, so numbers made
+    anew at each read could differ; these are stored beside their rows.
+    """
+    return docs.withColumn(ROW, F.monotonically_increasing_id()).checkpoint()
 
 
 def encoded(text: Column) -> Column:
