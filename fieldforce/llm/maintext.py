@@ -2,7 +2,8 @@
 
 Each element gets its characters per tag, lowered by its share of link text. The
 element whose children have the largest sum holds the article; from there the
-selection grows while what stands beside it is as dense as the path to the body.
+selection grows to the outermost element on the path to the body in which another
+part is as dense as that path.
 Parts that a page itself marks as menus, adverts, comments and the like are left out.
 """
 
@@ -155,9 +156,8 @@ def main_element(page: Page) -> int:
     for inner, outer in zip(path, path[1:], strict=False):
         others = list(beside[outer])
         others.remove(densities[inner])
-        if not any(d >= threshold for d in others) and (not page.article[inner] or page.tags[inner] in ("article", "main")):
-            break
-        best = outer
+        if any(d >= threshold for d in others) or (page.article[inner] and page.tags[inner] not in ("article", "main")):
+            best = outer
     return best
 
 
