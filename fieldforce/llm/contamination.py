@@ -82,7 +82,7 @@ def read_benchmark(benchmark: DataFrame, text: str = "text", key: str = "item_id
     size = rows.agg(F.sum(F.octet_length("t"))).first()[0] or 0
     if size > MAX_BENCHMARK_BYTES:
         raise ValueError(f"the benchmark has {size} bytes of text; search for it in parts of at most {MAX_BENCHMARK_BYTES}")
-    table = rows.filter(F.col("k").isNotNull()).toPandas()
+    table = rows.filter(F.col("k").isNotNull()).distinct().toPandas()
     hashes, ends = WordHasher()(list(table.t))
     found: dict[int, tuple[list[np.ndarray], list[int]]] = {}
     for item, words in enumerate(np.split(hashes, ends[:-1]) if len(ends) else []):
@@ -94,55 +94,74 @@ def read_benchmark(benchmark: DataFrame, text: str = "text", key: str = "item_id
     return Benchmark(list(table.k), {n: (np.concatenate(rows), np.array(owners)) for n, (rows, owners) in found.items()})
 
 
-def search(texts: list[bytes], benchmark: Benchmark, hasher: WordHasher) -> Iterator[tuple[int, int, int, list[str]]]:
-    """Per text: its words, those inside benchmark windows, the longest match in words and the items matched."""
+def search(texts: list[bytes], benchmark: Benchmark, hasher: WordHasher) -> Iterator[tuple[int, list[dict]]]:
+    """Per text: its words and its matches as (first_word, n_words, item), each as long as text and item agree."""
     hashes, ends = hasher(texts)
     n = np.diff(ends, prepend=0)
     # A word that no benchmark has stands between texts, so that no match runs over their ends.
     hashes = np.insert(hashes, ends, 0)
     starts = np.concatenate(([0], (ends + np.arange(1, len(ends) + 1))[:-1]))
     array = SuffixArray(hashes)
-    change = np.zeros(len(hashes) + 1, np.int64)
-    matches, longest = [], np.zeros(len(texts), np.int64)
+    found = []
     for length, (windows, owners) in benchmark.windows.items():
         window, place = array.find(windows)
         if not len(place):
             continue
-        np.add.at(change, place, 1)
-        np.add.at(change, place + length, -1)
-        text = np.searchsorted(starts, place, "right") - 1
-        matches.append(np.stack((text, owners[window]), axis=1))
         # Windows next to each other in both texts belong to one longer match.
         order = np.lexsort((place, place - window))
-        place, window, text = place[order], window[order], text[order]
+        place, window = place[order], window[order]
         item = owners[window]
-        new = np.concatenate(([True], (np.diff(place) != 1) | (np.diff(window) != 1) | (np.diff(item) != 0)))
-        first = np.flatnonzero(new)
-        np.maximum.at(longest, text[first], np.diff(np.append(first, len(place))) + length - 1)
-    hit = np.add.reduceat((np.cumsum(change[:-1]) > 0).astype(np.int64), starts)
-    items: dict[int, list[str]] = {}
-    for text, item in np.unique(np.concatenate(matches), axis=0) if matches else ():
-        items.setdefault(int(text), []).append(benchmark.items[item])
-    for i in range(len(texts)):
-        yield int(n[i]), int(hit[i]), int(longest[i]), sorted(set(items.get(i, ())))
+        first = np.flatnonzero(np.concatenate(([True], (np.diff(place) != 1) | (np.diff(window) != 1) | (np.diff(item) != 0))))
+        text = np.searchsorted(starts, place[first], "right") - 1
+        found.append(np.stack((text, place[first] - starts[text], np.diff(np.append(first, len(place))) + length - 1, item[first]), axis=1))
+    matches: list[list[dict]] = [[] for _ in texts]
+    for text, start, size, item in np.unique(np.concatenate(found), axis=0).tolist() if found else ():
+        matches[text].append({"first_word": start, "n_words": size, "item": benchmark.items[item]})
+    yield from zip(n.tolist(), matches, strict=True)
+
+
+def summary(n_words: Column, matches: Column) -> Column:
+    """What `benchmark_matches` returns, from the words of a text and its matches in any order."""
+
+    def covered(seen: Column, match: Column) -> Column:
+        end = match["first_word"] + match["n_words"]
+        new = F.greatest(F.lit(0), end - F.greatest(seen["end"], match["first_word"]))
+        return F.struct(F.greatest(seen["end"], end).alias("end"), (seen["hit"] + new).alias("hit"))
+
+    none = F.lit(0).cast("long")
+    return F.struct(
+        n_words.alias("n_words"),
+        F.aggregate(F.array_sort(matches), F.struct(none.alias("end"), none.alias("hit")), covered, lambda seen: seen["hit"]).alias("n_hit"),
+        F.coalesce(F.array_max(matches["n_words"]), none).alias("longest_match"),
+        F.array_sort(F.array_distinct(matches["item"])).alias("items"),
+        matches.alias("matches"),
+    )
 
 
 def benchmark_matches(spark: SparkSession, text: Column, benchmark: Benchmark) -> Column:
-    """A struct for a text column: n_words, n_hit, longest_match and the sorted ids `items` of matched items.
+    """A struct for a text column: n_words, n_hit, longest_match, items and matches.
 
-    A null text has no words. Repeated items and ids count once.
+    `matches` holds every matched range of words as (first_word, n_words, item), counted
+    from 0. n_hit is the number of words in any of them and `items` the sorted ids of
+    matched items. A null text has no words. Repeated items and ids count once.
     """
     shared = spark.sparkContext.broadcast(benchmark)
 
-    @F.pandas_udf("n_words long, n_hit long, longest_match long, items array<string>")
+    @F.pandas_udf("n_words long, matches array<struct<first_word long, n_words long, item string>>")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
         for batch in batches:
             texts = list(batch)
             rows = [row for start, end in chunks(texts) for row in search(texts[start:end], shared.value, hasher)]
-            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "longest_match", "items"])
+            yield pd.DataFrame(rows, columns=["n_words", "matches"])
+
+    places = found(encoded(text))
+    return summary(places["n_words"], places["matches"])
+
 
-    return found(encoded(text))
+def with_matches(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents with what `benchmark_matches` finds in their text as column `_match`."""
+    return docs.withColumn("_match", benchmark_matches(spark, docs["text"], read_benchmark(benchmark)))
 
 
 def contaminated(match: Column) -> Column:
@@ -151,24 +170,23 @@ def contaminated(match: Column) -> Column:
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its words, those inside benchmark windows, the matched items and the verdict.
+    """Per document: its words, those inside benchmark windows, the matched items, the verdict and the matched ranges.
 
     items_sha256 is the hash of the comma-joined ids of matched items, sorted as text.
     """
-    benchmark = read_benchmark(read_table(spark, folder, "benchmark"))
-    matched = read_table(spark, folder, "documents").select("doc_id", benchmark_matches(spark, F.col("text"), benchmark).alias("m"))
+    matched = with_matches(spark, read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"))
     return matched.select(
         "doc_id",
-        F.col("m.n_words").alias("n_words"),
-        F.col("m.n_hit").alias("n_hit"),
-        F.size("m.items").cast("long").alias("n_items"),
-        F.sha2(F.concat_ws(",", "m.items").cast("binary"), 256).alias("items_sha256"),
-        contaminated(F.col("m")).alias("contaminated"),
-        F.col("m.longest_match").alias("longest_match"),
+        F.col("_match.n_words").alias("n_words"),
+        F.col("_match.n_hit").alias("n_hit"),
+        F.size("_match.items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "_match.items").cast("binary"), 256).alias("items_sha256"),
+        contaminated(F.col("_match")).alias("contaminated"),
+        F.col("_match.longest_match").alias("longest_match"),
+        F.col("_match.matches").alias("matches"),
     )
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that benchmark passages do not contaminate, all columns unchanged."""
-    benchmark = read_benchmark(read_table(spark, folder, "benchmark"))
-    return docs.filter(~contaminated(benchmark_matches(spark, docs["text"], benchmark)))
+    return with_matches(spark, docs, read_table(spark, folder, "benchmark")).filter(~contaminated(F.col("_match"))).drop("_match")
