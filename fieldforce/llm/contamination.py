@@ -72,17 +72,20 @@ class SuffixArray:
 class Benchmark:
     """The windows of all items: for each window length, the word hashes and the item of each window."""
 
-    items: list[str]
+    items: list[str | None]
     windows: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def read_benchmark(benchmark: DataFrame, text: str = "text", key: str = "item_id", window: int = WINDOW_WORDS) -> Benchmark:
-    """The windows of `window` words of every item; a shorter item is one window, one without words has none."""
+    """The windows of `window` words of every item; a shorter item is one window, one without words has none.
+
+    Items without an id are searched for like any other.
+    """
     rows = benchmark.select(F.col(key).cast("string").alias("k"), encoded(F.col(text)).alias("t"))
     size = rows.agg(F.sum(F.octet_length("t"))).first()[0] or 0
     if size > MAX_BENCHMARK_BYTES:
         raise ValueError(f"the benchmark has {size} bytes of text; search for it in parts of at most {MAX_BENCHMARK_BYTES}")
-    table = rows.filter(F.col("k").isNotNull()).distinct().toPandas()
+    table = rows.distinct().toPandas()
     hashes, ends = WordHasher()(list(table.t))
     found: dict[int, tuple[list[np.ndarray], list[int]]] = {}
     for item, words in enumerate(np.split(hashes, ends[:-1]) if len(ends) else []):
@@ -91,7 +94,7 @@ def read_benchmark(benchmark: DataFrame, text: str = "text", key: str = "item_id
             kept = found.setdefault(length, ([], []))
             kept[0].append(views)
             kept[1].extend([item] * len(views))
-    return Benchmark(list(table.k), {n: (np.concatenate(rows), np.array(owners)) for n, (rows, owners) in found.items()})
+    return Benchmark([None if pd.isna(k) else k for k in table.k], {n: (np.concatenate(rows), np.array(owners)) for n, (rows, owners) in found.items()})
 
 
 def search(texts: list[bytes], benchmark: Benchmark, hasher: WordHasher) -> Iterator[tuple[int, list[dict]]]:
@@ -143,7 +146,8 @@ def benchmark_matches(spark: SparkSession, text: Column, benchmark: Benchmark) -
 
     `matches` holds every matched range of words as (first_word, n_words, item), counted
     from 0. n_hit is the number of words in any of them and `items` the sorted ids of
-    matched items. A null text has no words. Repeated items and ids count once.
+    matched items; all items without an id are one null at its end. A null text has no
+    words. Repeated items and ids count once.
     """
     shared = spark.sparkContext.broadcast(benchmark)
 
@@ -173,6 +177,7 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, those inside benchmark windows, the matched items, the verdict and the matched ranges.
 
     items_sha256 is the hash of the comma-joined ids of matched items, sorted as text.
+    Items without an id add one to n_items together and nothing to the hash.
     """
     matched = with_matches(spark, read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"))
     return matched.select(
