@@ -3,6 +3,7 @@
 Each task orders the suffixes of its documents, a few megabytes at a time, and
 binary-searches the start of every benchmark suffix in them. All matches of a whole
 window are found with their places; documents are judged by the share they cover.
+A large benchmark is searched part by part, and the places found are put together.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldforce.llm.text import WordHasher, chunks, encoded, read_table
+from fieldforce.llm.text import ROW, WordHasher, chunks, encoded, read_table, shared_folder, with_row_number
 
 WINDOW_WORDS = 13
 #: A document is contaminated if benchmark windows cover at least one in this many of its words.
 CONTAMINATED_ONE_IN = 20
-#: Bytes of benchmark text that one search takes; it is sent to every task.
-MAX_BENCHMARK_BYTES = 64 << 20
+#: Bytes of benchmark text, about, that one search takes. Every task holds all their windows, some 20 times as much.
+PART_BYTES = 4 << 20
 
 
 class SuffixArray:
@@ -81,11 +82,7 @@ def read_benchmark(benchmark: DataFrame, text: str = "text", key: str = "item_id
 
     Items without an id are searched for like any other.
     """
-    rows = benchmark.select(F.col(key).cast("string").alias("k"), encoded(F.col(text)).alias("t"))
-    size = rows.agg(F.sum(F.octet_length("t"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; search for it in parts of at most {MAX_BENCHMARK_BYTES}")
-    table = rows.distinct().toPandas()
+    table = benchmark.select(F.col(key).cast("string").alias("k"), encoded(F.col(text)).alias("t")).distinct().toPandas()
     hashes, ends = WordHasher()(list(table.t))
     found: dict[int, tuple[list[np.ndarray], list[int]]] = {}
     for item, words in enumerate(np.split(hashes, ends[:-1]) if len(ends) else []):
@@ -163,9 +160,23 @@ def benchmark_matches(spark: SparkSession, text: Column, benchmark: Benchmark) -
     return summary(places["n_words"], places["matches"])
 
 
-def with_matches(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents with what `benchmark_matches` finds in their text as column `_match`."""
-    return docs.withColumn("_match", benchmark_matches(spark, docs["text"], read_benchmark(benchmark)))
+def with_matches(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The documents with what `benchmark_matches` finds in their text as column `_match`.
+
+    A benchmark of more than `part_bytes` is searched in parts, each in a pass of its
+    own, so that driver and workers hold one part at a time.
+    """
+    parts = -(-(benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes)
+    if parts <= 1:
+        return docs.withColumn("_match", benchmark_matches(spark, docs["text"], read_benchmark(benchmark)))
+    numbered, folder = with_row_number(docs), shared_folder(spark, "matches")
+    for part in range(parts):
+        items = read_benchmark(benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part))
+        found = numbered.select(ROW, benchmark_matches(spark, F.col("text"), items).alias("m")).select(ROW, "m.n_words", "m.matches")
+        # The first part has a row for every document, the others for those with matches.
+        found.filter(F.lit(part == 0) | (F.size("matches") > 0)).write.mode("append").parquet(folder)
+    places = spark.read.parquet(folder).groupBy(ROW).agg(F.max("n_words").alias("n"), F.flatten(F.collect_list("matches")).alias("found"))
+    return numbered.join(places.select(ROW, summary(F.col("n"), F.col("found")).alias("_match")), ROW).drop(ROW)
 
 
 def contaminated(match: Column) -> Column:
