@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from fieldforce.functions.dates import utc_day
 from fieldforce.functions.values import integer_value
 from fieldforce.operators import faults
-from fieldforce.plans import callplan, cleaning, coverage, incentives, profiling, refresh, rxtrends, segmentation
+from fieldforce.plans import callplan, cleaning, coverage, effects, incentives, profiling, refresh, rxtrends, segmentation
 from fieldforce.plans.planning import assign_territories as _assign_territories
+from fieldforce.plans.planning import realign_territories as _realign_territories
 from fieldforce.plans.planning import set_quotas as _set_quotas
+from fieldforce.plans.quarantine import quarantine
 from fieldforce.plans.scorecard import rep_scorecard as _rep_scorecard
 from fieldforce.sources.csvfiles import write_csv
 from fieldforce.sources.exports import CSV_OPTIONS, read_export, read_exports
@@ -201,6 +203,13 @@ def incentive_payout(spark: SparkSession, export_dir: str) -> DataFrame:
     return incentives.incentive_payout(_reps(spark, export_dir), _hcps(spark, export_dir), _rx(spark, export_dir))
 
 
+def incentive_payment_runs(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per rep and export batch: the payout on the prescriptions known by then, and the payment that settles it."""
+    export = read_export(spark, export_dir, "rx_export")
+    rx = cleaning.clean_rx(export, also=("exported_at",))
+    return incentives.incentive_payment_runs(_reps(spark, export_dir), _hcps(spark, export_dir), rx, export.select("exported_at"))
+
+
 def top_reps_by_attainment(spark: SparkSession, export_dir: str) -> DataFrame:
     """The five reps with the highest attainment, with payout."""
     return incentives.top_reps_by_attainment(incentive_payout(spark, export_dir))
@@ -260,6 +269,11 @@ def channel_lift_consecutive(spark: SparkSession, export_dir: str) -> DataFrame:
     return rxtrends.channel_lift(_calls(spark, export_dir), _rx(spark, export_dir), consecutive_only=True)
 
 
+def channel_effect_model(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per channel, its effect on the monthly TRx change with the other channels and the month held equal."""
+    return effects.channel_effects(_calls(spark, export_dir), _rx(spark, export_dir))
+
+
 def hcp_month_call_flag(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each HCP-month of TRx flagged when it had a call."""
     return rxtrends.hcp_month_call_flag(_calls(spark, export_dir), _rx(spark, export_dir))
@@ -323,6 +337,11 @@ def key_integrity_report(spark: SparkSession, export_dir: str) -> DataFrame:
     return profiling.key_integrity_report(cleaning.clean_all(read_exports(spark, export_dir)))
 
 
+def rejected_export_lines(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Store every export line that the load leaves out, with the reason; returns the lines' numbers."""
+    return quarantine(spark, export_dir, job_root(spark, export_dir, "rejected_lines"))
+
+
 # Planning
 
 
@@ -331,6 +350,11 @@ def assign_territories(spark: SparkSession, export_dir: str) -> DataFrame:
     return _assign_territories(_hcps(spark, export_dir), _reps(spark, export_dir), seed=SEED)
 
 
+def realign_territories(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Owners that even out the call targets of each region's reps, moving as few HCPs as needed."""
+    return _realign_territories(_hcps(spark, export_dir), _reps(spark, export_dir))
+
+
 def set_quotas(spark: SparkSession, export_dir: str) -> DataFrame:
     """Quotas from panel TRx times a repeatable random factor, floored to hundreds."""
     return _set_quotas(_reps(spark, export_dir), _hcps(spark, export_dir), _rx(spark, export_dir), seed=SEED)

@@ -140,12 +140,13 @@ def rx_from_first_lines(first: DataFrame, also: tuple[str, ...] = ()) -> DataFra
     )
 
 
-def clean_rx(raw: DataFrame, formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
+def clean_rx(raw: DataFrame, formats: tuple[str, ...] = DATE_FORMATS, also: tuple[str, ...] = ()) -> DataFrame:
     """First line per rx id, month parsed as stored, counts zero-filled.
 
-    The month is the parsed day and is not moved to the first of the month.
+    The month is the parsed day and is not moved to the first of the month. `also`
+    names landing columns to keep, such as the batch that brought the row.
     """
-    return rx_from_first_lines(_first_lines(typed_rx_lines(raw, formats)))
+    return rx_from_first_lines(_first_lines(typed_rx_lines(raw, formats, also)), also)
 
 
 def clean_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -4,7 +4,6 @@ analysis report written from the loaded tables."""
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from fieldforce.model import EXPORT_OF_TABLE, SCHEMAS
 from fieldforce.operators.dedup import first_per_key
 from fieldforce.plans import callplan, cleaning, incentives, rxtrends, segmentation
 from fieldforce.sources.exports import read_exports
-from fieldforce.sources.tables import claim_root, conform, load_table, path_exists, save_table, same_place, table_path
+from fieldforce.sources.tables import claim_root, conform, load_tables, path_exists, publish_tables, same_place, table_path
 
 CLEANERS = {
     "reps": cleaning.clean_reps,
@@ -31,65 +30,43 @@ def etl_full_refresh(
     """Read the four exports as text, clean each and replace tables reps, hcps,
     calls and rx under `root`. Returns lines read and rows written per table.
 
-    Every table is replaced, never appended, so a rerun after a stop leaves the
-    same tables. The exports are never a target. The four writes are
-    independent, so with `parallel` they are submitted from four threads and
-    Spark runs their stages side by side; each write is still one job.
+    The tables replace the former ones together, once all four are written, so a load
+    that stops halfway leaves the former tables and a rerun gives the same ones. The
+    exports are never a target.
     """
     if same_place(export_dir, root):
         raise ValueError("the table root must differ from the export folder")
-    claim_root(spark, root)
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     raw = read_exports(spark, export_dir)
-
-    def load(name: str) -> DataFrame:
-        export = raw[EXPORT_OF_TABLE[name]]
-        stored = save_table(conform(CLEANERS[name](export), name), root, name, database)
-        return (
-            export.agg(F.count(F.lit(1)).alias("lines_read"))
-            .crossJoin(stored.agg(F.count(F.lit(1)).alias("rows_written")))
-            .select(F.lit(name).alias("table_name"), "lines_read", "rows_written")
-        )
-
-    if parallel:
-        with ThreadPoolExecutor(max_workers=len(CLEANERS)) as pool:
-            rows = list(pool.map(load, CLEANERS))
-    else:
-        rows = [load(name) for name in CLEANERS]
+    clean = {name: conform(cleaner(raw[EXPORT_OF_TABLE[name]]), name) for name, cleaner in CLEANERS.items()}
+    stored = publish_tables(spark, root, clean, database, parallel=parallel)
+    rows = [
+        raw[EXPORT_OF_TABLE[name]]
+        .agg(F.count(F.lit(1)).alias("lines_read"))
+        .crossJoin(table.agg(F.count(F.lit(1)).alias("rows_written")))
+        .select(F.lit(name).alias("table_name"), "lines_read", "rows_written")
+        for name, table in stored.items()
+    ]
     return reduce(lambda a, b: a.unionByName(b), rows)
 
 
 def analysis_report(spark: SparkSession, tables_root: str, out_root: str, parallel: bool = True) -> DataFrame:
-    """Compute segmentation, call-plan gap, incentive payout and channel lift from
-    the clean tables under `tables_root`, replace each as a table under
-    `out_root` (with the top five reps beside them), and return the row count of
-    each written table. The four writes are independent and, with `parallel`,
-    run side by side."""
-    claim_root(spark, out_root)
-    t = {name: load_table(spark, tables_root, name) for name in CLEANERS}
-    builders = {
-        "hcp_segmentation": lambda: segmentation.hcp_segmentation(t["hcps"], t["rx"]),
-        "call_plan_gap": lambda: callplan.call_plan_gap(t["hcps"], t["calls"]),
-        "incentive_payout": lambda: incentives.incentive_payout(t["reps"], t["hcps"], t["rx"]),
-        "channel_lift": lambda: rxtrends.channel_lift(t["calls"], t["rx"]),
+    """Compute segmentation, call-plan gap, incentive payout and channel lift from the
+    clean tables under `tables_root`, publish them together under `out_root` with the
+    top five reps beside them, and return the row count of each analysis."""
+    t = load_tables(spark, tables_root)
+    payouts = incentives.incentive_payout(t["reps"], t["hcps"], t["rx"])
+    analyses = {
+        "hcp_segmentation": segmentation.hcp_segmentation(t["hcps"], t["rx"]),
+        "call_plan_gap": callplan.call_plan_gap(t["hcps"], t["calls"]),
+        "incentive_payout": payouts,
+        "channel_lift": rxtrends.channel_lift(t["calls"], t["rx"]),
+        "top_reps_by_attainment": incentives.top_reps_by_attainment(payouts),
     }
-
-    def write(name: str) -> DataFrame:
-        builders[name]().write.mode("overwrite").parquet(table_path(out_root, name))
-        return spark.read.parquet(table_path(out_root, name))
-
-    if parallel:
-        with ThreadPoolExecutor(max_workers=len(builders)) as pool:
-            written = dict(zip(builders, pool.map(write, builders)))
-    else:
-        written = {name: write(name) for name in builders}
-    incentives.top_reps_by_attainment(written["incentive_payout"]).write.mode("overwrite").parquet(
-        table_path(out_root, "top_reps_by_attainment")
-    )
+    written = publish_tables(spark, out_root, analyses, parallel=parallel)
     rows = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("analysis"), "rows")
-        for name, df in written.items()
+        written[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("analysis"), "rows")
+        for name in analyses
+        if name != "top_reps_by_attainment"
     ]
     return reduce(lambda a, b: a.unionByName(b), rows)
 

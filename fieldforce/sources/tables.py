@@ -1,11 +1,18 @@
-"""The typed tables on shared storage: define, replace and read them.
+"""The typed tables on shared storage: define, publish and read them.
 
-Tables are Parquet folders under a root folder, optionally registered in the
-session catalog. Writing replaces a table in full, so a rerun is idempotent.
+A load writes its tables into a new version folder under a root and publishes them
+with one small file, all at once. Until then, and after a load that stops halfway,
+readers see the tables of the version before. Publishing replaces tables in full, so
+a rerun is idempotent. Tables may also be registered in the session catalog.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,28 +67,102 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
 
 
-def save_table(df: DataFrame, root: str, name: str, database: str | None = None) -> DataFrame:
-    """Replace table `name` under `root` with `df` and return the stored table."""
-    spark = df.sparkSession
-    path = table_path(claim_root(spark, root), name)
-    df.write.mode("overwrite").parquet(path)
+PUBLISHED = "_published"
+#: Catalog property of the tables that this library registers; no others are changed.
+OWN_PROPERTY = "fieldforce.version"
+
+
+def versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the published versions under `root`, newest first.
+
+    Only the first one that holds a table is read. Older ones stay for readers that are
+    still at work; their owner may delete them.
+    """
+    jpath, fs = _fs_path(spark, table_path(root, PUBLISHED))
+    if not fs.exists(jpath):
+        return []
+    names = sorted((f.getPath().getName() for f in fs.listStatus(jpath)), reverse=True)
+    return [table_path(root, name.partition("-")[2]) for name in names]
+
+
+def _check_names(spark: SparkSession, database: str, names: list[str]) -> None:
+    """Refuse names that the catalog already gives to tables or views of others."""
+    for name in names:
+        if spark.catalog.tableExists(f"`{database}`.`{name}`"):
+            if OWN_PROPERTY not in {r.key for r in spark.sql(f"SHOW TBLPROPERTIES `{database}`.`{name}`").collect()}:
+                raise ValueError(f"{database}.{name} exists and isn't a fieldforce table; choose another database")
+
+
+def _register(spark: SparkSession, database: str, name: str, path: str, version: str) -> None:
+    table = f"`{database}`.`{name}`"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}' TBLPROPERTIES ('{OWN_PROPERTY}' = '{version}')")
+    # The name may still stand for an earlier version.
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{OWN_PROPERTY}' = '{version}')")
+    spark.sql(f"REFRESH TABLE {table}")
+
+
+def publish_tables(
+    spark: SparkSession,
+    root: str,
+    tables: dict[str, DataFrame],
+    database: str | None = None,
+    check: Callable[[dict[str, DataFrame]], None] | None = None,
+    parallel: bool = True,
+) -> dict[str, DataFrame]:
+    """Write `tables` as a new version under `root`, then switch readers to all of them at once.
+
+    `check` sees the written tables first; if it or a write fails, the new version is
+    deleted and the former tables stay. With `database`, the catalog names follow. A
+    name that belongs to a table of someone else is refused before anything is written.
+    The writes are independent, so with `parallel` Spark runs their stages side by side.
+    """
+    claim_root(spark, root)
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        _check_names(spark, database, list(tables))
+    version = uuid.uuid4().hex
+    folder = table_path(root, version)
+
+    def write(name: str) -> DataFrame:
+        tables[name].write.parquet(table_path(folder, name))
+        return spark.read.parquet(table_path(folder, name))
+
+    try:
+        with ThreadPoolExecutor(len(tables) if parallel else 1) as pool:
+            stored = dict(zip(tables, pool.map(write, tables)))
+        if check:
+            check(stored)
+    except BaseException:
+        jfolder, fs = _fs_path(spark, folder)
+        fs.delete(jfolder, True)
+        raise
+    marks, fs = _fs_path(spark, table_path(root, PUBLISHED))
+    latest = max((int(f.getPath().getName().partition("-")[0]) for f in fs.listStatus(marks)), default=0) if fs.exists(marks) else 0
+    mark, _ = _fs_path(spark, table_path(root, f"{PUBLISHED}/{max(latest + 1, time.time_ns() // 1000):020d}-{version}"))
+    fs.create(mark, False).close()
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet LOCATION '{path}'")
-        # An earlier load may have stored the table under another root.
-        spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {database}.{name}")
-    return spark.read.parquet(path)
+        for name in tables:
+            _register(spark, database, name, table_path(folder, name), version)
+    return stored
+
+
+def save_table(df: DataFrame, root: str, name: str, database: str | None = None) -> DataFrame:
+    """Publish one table under `root` in place of the former one; returns the stored table."""
+    return publish_tables(df.sparkSession, root, {name: df}, database)[name]
 
 
 def define_tables(spark: SparkSession, root: str, database: str | None = None) -> None:
-    """Create the four clean tables empty with their declared types, replacing any."""
-    for name, schema in SCHEMAS.items():
-        save_table(spark.createDataFrame([], schema), root, name, database)
+    """Publish the four clean tables empty with their declared types, in place of any."""
+    publish_tables(spark, root, {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}, database)
 
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """Table `name` as published last under `root`."""
+    for folder in versions(spark, root):
+        if path_exists(spark, table_path(folder, name)):
+            return spark.read.parquet(table_path(folder, name))
+    raise ValueError(f"no table {name} has been published under {root}")
 
 
 def load_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

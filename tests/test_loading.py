@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fieldforce.plans import cleaning, refresh
 from fieldforce.sources.csvfiles import write_csv
 from fieldforce.sources.exports import read_export
+from fieldforce.sources.tables import load_table
 from fieldforce.streaming import ingest
 
 from tests.oracle import data_dir
@@ -33,7 +34,7 @@ def test_full_refresh_replaces_tables(spark, scratch_dir):
     first = sorted(tuple(r) for r in refresh.etl_full_refresh(spark, src, root).collect())
     second = sorted(tuple(r) for r in refresh.etl_full_refresh(spark, src, root).collect())
     assert first == second
-    calls = spark.read.parquet(os.path.join(root, "calls"))
+    calls = load_table(spark, root, "calls")
     assert calls.schema.simpleString() == "struct<call_id:bigint,rep_id:bigint,hcp_id:bigint,call_date:date,channel:string>"
     expected = cleaning.clean_calls(read_export(spark, src, "call_export"))
     assert sorted(calls.collect(), key=str) == sorted(expected.collect(), key=str)
