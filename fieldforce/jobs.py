@@ -10,7 +10,6 @@ write tables do so when called and return what they stored.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +25,11 @@ from fieldforce.plans.quarantine import quarantine
 from fieldforce.plans.scorecard import rep_scorecard as _rep_scorecard
 from fieldforce.sources.csvfiles import write_csv
 from fieldforce.sources.exports import CSV_OPTIONS, read_export, read_exports
-from fieldforce.sources.tables import claim_root, job_root, table_path
+from fieldforce.sources.tables import claim_root, job_root, save_table, table_path
 from fieldforce.streaming import ingest
 
 # Seed of the repeatable draws of the planning and fault-injection jobs.
 SEED = 42
-log = logging.getLogger("fieldforce")
 
 PLAN_YEAR = (dt.date(2025, 1, 1), dt.date(2025, 12, 31))
 
@@ -392,12 +390,13 @@ def shuffle_rows(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def dirty_export(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The clean calls damaged like a CRM export and written as CSV; returns the
-    written rows as read back from the CSV folder and logs their count."""
+    """The clean calls damaged like a CRM export and written as CSV; returns the written
+    rows as read back from the CSV folder. Table `rows_written` beside it holds their count."""
     damaged = faults.dirty_export(_calls(spark, export_dir), SEED, date_col="call_date")
-    path = table_path(claim_root(spark, job_root(spark, export_dir, "dirty_export")), "call_export.csv")
-    written = write_csv(damaged.orderBy("position").drop("position"), path)
-    log.info("dirty_export wrote %d rows to %s", written, path)
+    root = claim_root(spark, job_root(spark, export_dir, "dirty_export"))
+    path = table_path(root, "call_export.csv")
+    written = write_csv(damaged.drop("position"), path)
+    save_table(spark.range(1).select(F.lit(written).cast("long").alias("rows_written")), root, "rows_written")
     return spark.read.options(**CSV_OPTIONS).schema(
         "call_id string, rep_id string, hcp_id string, call_date string, channel string"
     ).csv(path)
@@ -460,7 +459,7 @@ def stream_monthly_call_counts(spark: SparkSession, export_dir: str) -> DataFram
     root = job_root(spark, export_dir, "stream_counts")
     stream = ingest.read_export_stream(spark, export_dir, "call_export")
     ingest.ingest_calls(spark, stream, root, count_deltas=True)
-    return ingest.monthly_call_counts(spark, root)
+    return save_table(ingest.monthly_call_counts(spark, root), root, "monthly_call_counts")
 
 
 def stream_channel_lift(spark: SparkSession, export_dir: str) -> DataFrame:

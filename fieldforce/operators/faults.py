@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldforce.functions.draws import hash_order, uniform
 from fieldforce.operators.ranking import with_global_rank
+from fieldforce.session import reliable_checkpoint
 
 
 def _row_cols(df: DataFrame) -> list:
@@ -92,8 +93,11 @@ def dirty_export(
     In order: each cell outside `spare` is nulled with chance `null_rate`; each
     remaining date is written month-first with chance `us_date_rate`, else ISO;
     when there are more than 10 rows, max(1, n div 20) distinct damaged rows are
-    appended again; then the rows are shuffled. The result has a `position`
-    column giving the shuffled order.
+    appended again; then the rows are shuffled. The result has a `position` column
+    giving the shuffled order and comes in that order.
+
+    The damaged rows are checkpointed, so the input is computed once although the
+    number of copies depends on its size.
     """
     damaged = inject_nulls(df, null_rate, seed, spare)
     if date_col:
@@ -101,4 +105,4 @@ def dirty_export(
             date_col, F.col("__date_text")
         ).drop("__date_text")
     text = damaged.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-    return shuffle_rows(inject_duplicates(text, seed), seed)
+    return shuffle_rows(inject_duplicates(reliable_checkpoint(text), seed), seed)

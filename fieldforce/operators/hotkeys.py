@@ -13,7 +13,7 @@ _SALT, _PART, _BEFORE = "__salt", "__part", "__before"
 PART_ROWS = 100_000
 
 
-def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner", salts: int = 32) -> DataFrame:
+def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner", salts: int = 16) -> DataFrame:
     """Join on `on`, with the rows of each key of `big` spread over `salts` tasks.
 
     Rows are dealt by a hash of the columns `spread` of `big`; every row of `small`

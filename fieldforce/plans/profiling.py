@@ -160,27 +160,16 @@ def rx_restatement_report(rx_export: DataFrame, formats: tuple[str, ...] = DATE_
     stored = (
         first_per_key(typed, ["__key"], ["line_no"])
         .where(F.col("month").isNotNull())
-        .select(
-            "__key",
-            F.col("line_no").alias("__first_line"),
-            F.coalesce(F.col("__trx"), F.lit(0).cast("long")).alias("__stored_trx"),
-            "month",
-        )
-    )
-    restated = (
-        typed.drop("month")
-        .join(stored, "__key")
-        .where(
-            (F.col("line_no") > F.col("__first_line"))
-            & F.col("__trx").isNotNull()
-            & (F.col("__trx") != F.col("__stored_trx"))
-        )
-        .dropDuplicates(["line_no"])
+        .select("__key", F.coalesce(F.col("__trx"), F.lit(0).cast("long")).alias("__stored_trx"), "month")
     )
+    # Lines are counted per id, batch and TRx first, so an id that many lines repeat is a few rows here.
+    variants = typed.where(F.col("__trx").isNotNull()).groupBy("__key", "exported_at", "__trx").agg(F.count_distinct("line_no").alias("__lines"))
+    change = F.col("__trx") - F.col("__stored_trx")
+    restated = variants.join(stored, "__key").where(change != 0)
     return restated.groupBy("exported_at").agg(
-        F.count(F.lit(1)).alias("correction_lines"),
+        F.sum("__lines").alias("correction_lines"),
         F.count_distinct("__key").alias("restated_rows"),
-        F.sum(F.col("__trx") - F.col("__stored_trx")).alias("trx_change"),
+        F.sum(change * F.col("__lines")).alias("trx_change"),
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from fieldforce.functions.dates import parse_date
 from fieldforce.functions.values import integer_value
 from fieldforce.model import EXPORT_COLUMNS, EXPORT_OF_TABLE, PRIMARY_KEYS
-from fieldforce.operators.hotkeys import salted_join
 from fieldforce.plans.cleaning import _sql_date, _sql_int
 from fieldforce.plans.refresh import CLEANERS
 from fieldforce.sources.exports import read_export
@@ -27,8 +26,8 @@ def rejected_lines(export: DataFrame, name: str) -> DataFrame:
     `first_line_no` is the first line with the same key; lines without a usable key share
     one. A first line is rejected for `no date` only. A later one is a `copy` if it equals
     the first in every export column, else `changed`, or has a `missing key`. Lines landed
-    twice count once. First lines are found with one row per key and task, and meet the
-    others by salted keys, so a key that many lines share costs little.
+    twice count once. First lines are found with one row per key and task; the join with
+    all lines carries no order, so adaptive execution splits a key that many lines share.
     """
     text = list(EXPORT_COLUMNS[name])
     key = integer_value(PRIMARY_KEYS[next(t for t, e in EXPORT_OF_TABLE.items() if e == name)])
@@ -43,7 +42,7 @@ def rejected_lines(export: DataFrame, name: str) -> DataFrame:
         .when(F.col("__text").eqNullSafe(F.col("__first_text")), "copy")
         .otherwise("changed")
     )
-    judged = salted_join(lines, firsts, keys, ["line_no"]).withColumn("reason", reason)
+    judged = lines.join(firsts, keys).withColumn("reason", reason)
     return judged.where(F.col("reason").isNotNull()).dropDuplicates(["line_no"]).select(*export.columns, "reason", "first_line_no")
 
 
