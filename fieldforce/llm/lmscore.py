@@ -76,6 +76,19 @@ def stored_counts(segments: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return counts
 
 
+def count_filter(counts: DataFrame) -> np.ndarray:
+    """The filter's segments for rows of hashes `h` and counts `c`; tasks fill one segment each."""
+
+    def fill(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"segment": rows.segment[:1], "bits": [filled_segment(rows.h.to_numpy().view(np.uint64), rows.c.to_numpy()).tobytes()]})
+
+    placed = counts.select("h", "c").withColumn("segment", (F.pmod("h", F.lit(SEGMENTS))).cast("int"))
+    segments = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
+    for row in placed.groupBy("segment").applyInPandas(fill, "segment int, bits binary").toLocalIterator():
+        segments[row.segment] = np.frombuffer(row.bits, np.uint8)
+    return segments
+
+
 def least_count(counts: DataFrame, limit: int) -> int:
     """The least count c that at most `limit` rows reach."""
     per_count = counts.groupBy(F.floor(F.log2("c") * 16).alias("band")).agg(F.count("*").alias("n"), F.min("c").alias("least")).orderBy("band", ascending=False).collect()
@@ -166,13 +179,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", key: s
     least = least_count(pairs.filter(common), stored_pairs)
     stored = common & (F.col("c") >= least)
 
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"segment": rows.segment[:1], "bits": [filled_segment(rows.h.to_numpy().view(np.uint64), rows.c.to_numpy()).tobytes()]})
-
-    placed = pairs.filter(stored).select("h", "c").withColumn("segment", (F.pmod("h", F.lit(SEGMENTS))).cast("int"))
-    segments = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
-    for row in placed.groupBy("segment").applyInPandas(fill, "segment int, bits binary").toLocalIterator():
-        segments[row.segment] = np.frombuffer(row.bits, np.uint8)
+    segments = count_filter(pairs.filter(stored))
     bloom = spark.sparkContext.broadcast(segments)
 
     # The filter answers with powers of two; lower ones than any stored count are false.

@@ -74,7 +74,7 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
-def _byte_table(separators: bytes) -> bytes:
+def byte_table(separators: bytes) -> bytes:
     table = bytearray(range(256))
     table[65:91] = range(97, 123)
     for byte in separators:
@@ -83,8 +83,8 @@ def _byte_table(separators: bytes) -> bytes:
 
 
 #: Maps each byte to its lower-case form, or to a blank if no word holds it.
-ALPHANUMERIC = _byte_table(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
-SPACED = _byte_table(b" \t\n\v\f\r")
+ALPHANUMERIC = byte_table(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
+SPACED = byte_table(b" \t\n\v\f\r")
 
 
 def words(text: bytes, table: bytes = ALPHANUMERIC) -> list[bytes]:
@@ -136,11 +136,11 @@ class WordHasher:
         if n > len(self.powers):
             self.powers, self.inverses = powers(_BASE), powers(pow(_BASE, -1, 1 << 64))
 
-    def __call__(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """(hash of each word in order, for each text the number of words up to its end)."""
-        joined = b" ".join(texts).translate(self.table)
+    def located(self, joined: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """(hash of each word in order, place of its first byte)."""
+        joined = joined.translate(self.table)
         if not joined.strip():
-            return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
+            return np.empty(0, np.uint64), np.empty(0, np.int64)
         data = np.frombuffer(joined, np.uint8)
         self._grow(len(data))
         inside = data != 32
@@ -148,6 +148,9 @@ class WordHasher:
         values = _VALUES[data]
         values *= self.powers[: len(data)]
         values *= inside
-        hashes = mix(np.add.reduceat(values, starts) * self.inverses[starts])
-        ends = np.cumsum([len(t) + 1 for t in texts])
-        return hashes, np.searchsorted(starts, ends)
+        return mix(np.add.reduceat(values, starts) * self.inverses[starts]), starts
+
+    def __call__(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(hash of each word in order, for each text the number of words up to its end)."""
+        hashes, starts = self.located(b" ".join(texts))
+        return hashes, np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
