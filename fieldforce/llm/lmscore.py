@@ -1,10 +1,13 @@
 """Text likelihood under a word-pair model whose counts live in a log-frequency Bloom filter.
 
 The filter holds a pair once for every doubling of its count. Asking for higher and
-higher levels until one is missing gives the count back to within a factor of two.
+higher levels until one is missing gives the count back, rounded down to a power of two.
 It is cut into segments that tasks build side by side, has a fixed size, and goes to
-all workers. Rare words and all other pairs keep their exact counts and are looked up
-by a join, so that the model grows with the training texts.
+all workers. Rare words and all other pairs are counted and answered where their hashes
+meet, in the same shuffle, so that the model grows with the training texts.
+
+Words outside the broadcast vocabulary are one class to the pair model: it predicts the
+class, and the word's own count then tells which member of it stands there.
 """
 
 from __future__ import annotations
@@ -15,10 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldforce.llm.text import SPACED, WordHasher, chunks, encoded, held_out, mix, read_table, shared_folder
+from fieldforce.llm.text import SPACED, WordHasher, chunks, delete_folder, encoded, held_out, mix, read_table, shared_folder
 
 #: Most frequent words whose counts are sent to all workers.
 VOCABULARY = 400_000
@@ -30,6 +33,8 @@ SEGMENTS = 128
 SEGMENT_BITS = 1 << 19
 PROBES = 5
 
+#: Stands for all words outside the vocabulary in pairs.
+_RARE = np.uint64(0x14057B7EF767814F)
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -116,25 +121,8 @@ def _lookup(hashes: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndar
     return np.where(hashes[at] == keys, counts[at], 0)
 
 
-def _counted(texts: DataFrame) -> DataFrame:
-    """(h, c): exact counts of all tokens."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = WordHasher(SPACED)
-        for batch in batches:
-            texts = list(batch.t)
-            hashes, counts = np.unique(np.concatenate([tokens(hasher, texts[start:end])[0] for start, end in chunks(texts)]), return_counts=True)
-            yield pd.DataFrame({"h": hashes.view(np.int64), "c": counts})
-
-    return texts.mapInPandas(count, "h long, c long").groupBy("h").agg(F.sum("c").alias("c"))
-
-
-def _counted_pairs(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """(h, c, a, b, d): exact counts of all pairs of neighbouring tokens.
-
-    d is the count of the first word times one more than that of the second, as far as
-    the vocabulary has them. a and b are the hashes of the words that it lacks, else 0.
-    """
+def _counted(texts: DataFrame, vocabulary: Broadcast | None = None) -> DataFrame:
+    """(h, c): exact counts of all tokens or, with a vocabulary, of all pairs of neighbouring tokens."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher(SPACED)
@@ -142,50 +130,46 @@ def _counted_pairs(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
             texts, found = list(batch.t), []
             for start, end in chunks(texts):
                 hashes, ends = tokens(hasher, texts[start:end])
-                place, pairs = pair_hashes(hashes, ends)
-                found.append(np.stack((pairs, hashes[place - 1], hashes[place])))
-            pairs, first, second = np.concatenate(found, axis=1)
-            pairs, at, counts = np.unique(pairs, return_index=True, return_counts=True)
-            first, second = first[at], second[at]
-            a, b = _lookup(*vocabulary.value, first), _lookup(*vocabulary.value, second)
-            factor = np.where(a > 0, a, 1) * np.where(b > 0, b + 1.0, 1.0)
-            lacking = {"a": np.where(a > 0, 0, first.view(np.int64)), "b": np.where(b > 0, 0, second.view(np.int64))}
-            yield pd.DataFrame({"h": pairs.view(np.int64), "c": counts, **lacking, "d": factor})
+                if vocabulary:
+                    hashes = pair_hashes(np.where(_lookup(*vocabulary.value, hashes) > 0, hashes, _RARE), ends)[1]
+                found.append(hashes)
+            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+            yield pd.DataFrame({"h": hashes.view(np.int64), "c": counts})
 
-    counted = texts.mapInPandas(count, "h long, c long, a long, b long, d double")
-    return counted.groupBy("h").agg(F.sum("c").alias("c"), *[F.first(name).alias(name) for name in "abd"])
+    return texts.mapInPandas(count, "h long, c long").groupBy("h").agg(F.sum("c").alias("c"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", key: str = "doc_id", vocabulary_size: int = VOCABULARY, stored_pairs: int = PAIRS) -> DataFrame:
-    """Score every text with a model of the training texts.
+def score_texts(docs: DataFrame, learn: Column, text: str = "text", key: str = "doc_id", vocabulary_size: int = VOCABULARY, stored_pairs: int = PAIRS) -> DataFrame:
+    """Score every text with a model of the rows for which `learn` is true.
 
     Per row: key, n_tokens (words and one end), n_known (tokens seen in training),
     train_tokens, base_score (sum of log10 add-one word probabilities) and score (log10
     probability with word pairs). A null text is just an end token. Without training
     texts every token has probability 1. Rows that repeat a key are scored apart.
-    `vocabulary_size` words and `stored_pairs` pairs go to all workers, the rest is joined.
+    `vocabulary_size` words and `stored_pairs` pairs go to all workers, other counts stay spread out.
     """
-    spark = docs.sparkSession
-    learned = training.select(encoded(F.col(text)).alias("t"))
-    counts = _counted(learned).checkpoint()
+    spark, folder = docs.sparkSession, shared_folder(docs.sparkSession, "counts")
+    learned = docs.filter(learn).select(encoded(F.col(text)).alias("t"))
+    _counted(learned).write.parquet(f"{folder}/words")
+    counts = spark.read.parquet(f"{folder}/words")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     divisor = total + distinct + 1
-    vocabulary = spark.sparkContext.broadcast(_arrays(counts.filter(F.col("c") >= least_count(counts, vocabulary_size))))
-    # The largest table of all; unlike a checkpoint, Parquet compresses it.
-    folder = shared_folder(spark, "pairs")
-    _counted_pairs(learned, vocabulary).write.parquet(folder)
-    pairs = spark.read.parquet(folder)
-    common = (F.col("a") == 0) & (F.col("b") == 0)
-    least = least_count(pairs.filter(common), stored_pairs)
-    stored = common & (F.col("c") >= least)
-
-    segments = count_filter(pairs.filter(stored))
-    bloom = spark.sparkContext.broadcast(segments)
+    words = _arrays(counts.filter((F.col("c") >= least_count(counts, vocabulary_size)) | (F.col("h") == int(_END))))
+    rare_total = total - int(words[1].sum())
+    # What all rare words and one unseen word weigh together under the single-word estimate.
+    rare_mass = rare_total + distinct - len(words[0]) + 1
+    vocabulary = spark.sparkContext.broadcast(words)
+    # A pair seen once is never worth a place in the filter.
+    _counted(learned, vocabulary).filter("c > 1").write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    least = least_count(pairs, stored_pairs)
+    bloom = spark.sparkContext.broadcast(count_filter(pairs.filter(F.col("c") >= least)))
+    delete_folder(spark, folder)
 
     # The filter answers with powers of two; lower ones than any stored count are false.
     lowest = 2.0 ** (int(least).bit_length() - 1)
 
-    @F.pandas_udf("n_tokens long, n_known long, base_score double, score double, asked array<long>")
+    @F.pandas_udf("n_tokens long, n_known long, base_score double, score double, asked array<long>, factors array<float>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher(SPACED)
         for batch in batches:
@@ -194,64 +178,57 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", key: s
                 found, ends = tokens(hasher, texts[start:end])
                 first = np.concatenate(([0], ends[:-1]))
                 seen = _lookup(*vocabulary.value, found)
-                single = (seen + 1) / divisor
-                place, pair = pair_hashes(found, ends)
-                before = seen[place - 1]
-                held = np.zeros(len(place))
-                local = (before > 0) & (seen[place] > 0)
-                held[local] = stored_counts(bloom.value, pair[local])
-                held[held < lowest] = 0
-                # After a known word, part of the probability belongs to the pairs.
-                weight, joint = np.zeros(len(found)), np.zeros(len(found))
-                weight[place[before > 0]] = PAIR_WEIGHT
-                joint[place] = np.minimum(1, held / np.maximum(before, 1))
-                full = np.log10(weight * joint + (1 - weight) * single)
-                # The join below adds what rare words and pairs outside the filter have beyond a count of 0.
-                rare, other = np.flatnonzero(seen == 0), np.flatnonzero((held == 0) & (~local | (least > 1)))
-                owner = np.searchsorted(ends, np.concatenate((rare, place[other])), "right")
+                rare = seen == 0
+                single = np.log10((seen + 1) / divisor)
+                place, pair = pair_hashes(np.where(rare, _RARE, found), ends)
+                before = np.where(rare, rare_total, seen)[place - 1]
+                # After a token seen in training, part of the probability belongs to the pairs.
+                place, pair, before = place[before > 0], pair[before > 0], before[before > 0]
+                factor = PAIR_WEIGHT / (1 - PAIR_WEIGHT) * divisor / before / np.where(rare, rare_mass, seen + 1)[place]
+                held = stored_counts(bloom.value, pair)
+                stored = held >= lowest
+                full = single.copy()
+                full[place] += math.log10(1 - PAIR_WEIGHT)
+                full[place[stored]] += np.log10(1 + held[stored] * factor[stored])
+                # The rest is asked for: an infinite factor marks a rare word.
+                word, other = np.flatnonzero(rare), np.flatnonzero(~stored)
+                owner = np.searchsorted(ends, np.concatenate((word, place[other])), "right")
                 order = np.argsort(owner, kind="stable")
-                asked = np.concatenate((found[rare], pair[other])).view(np.int64)[order]
-                sums = {name: np.add.reduceat(values, first) for name, values in (("n_known", (seen > 0).astype(np.int64)), ("base_score", np.log10(single)), ("score", full))}
-                by_text = np.split(asked, np.searchsorted(owner[order], np.arange(1, len(ends))))
-                parts.append(pd.DataFrame({"n_tokens": np.diff(ends, prepend=0), **sums, "asked": by_text}))
-            yield pd.concat(parts) if parts else pd.DataFrame(columns=["n_tokens", "n_known", "base_score", "score", "asked"])
-
-    # Pairs that aren't in the filter, with the counts of their rare words.
-    rest = pairs.filter(~stored)
-    firsts, seconds = counts.select(F.col("h").alias("a"), F.col("c").alias("first")), counts.select(F.col("h").alias("b"), (F.col("c") + 1).alias("second"))
-    # A pair's own hash stands in for words that need no lookup, so that these don't meet in one task.
-    lacking = [F.when(F.col(name) == 0, F.col("h")).otherwise(F.col(name)).alias(name) for name in "ab"]
-    rare = rest.filter(~common).select("h", "c", "d", *lacking).join(firsts, "a", "left").join(seconds, "b", "left")
-    rare = rare.select("h", "c", (F.col("d") * F.coalesce("first", F.lit(1)) * F.coalesce("second", F.lit(1))).alias("d"))
-    model = counts.withColumn("d", F.lit(None).cast("double")).union(rest.filter(common).select("h", "c", "d")).union(rare)
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), scored(encoded(F.col(text))).alias("s"))
-    # Each row also asks for its own number, so that none is lost.
-    asked = rows.select("row", "key", "s.n_tokens", "s.n_known", "s.base_score", "s.score", F.explode(F.concat(F.array("row"), "s.asked")).alias("h"))
-    word = F.col("c").isNotNull() & F.col("d").isNull()
-    after = F.when(F.col("h") == int(_END), 0.0).otherwise(math.log10(1 - PAIR_WEIGHT))
-    pair = F.log10(1 + F.col("c") / F.col("d") * (divisor * PAIR_WEIGHT / (1 - PAIR_WEIGHT)))
+                cuts = np.searchsorted(owner[order], np.arange(1, len(ends)))
+                asked = np.concatenate((found[word], pair[other])).view(np.int64)[order]
+                factors = np.concatenate((np.full(len(word), np.inf), factor[other])).astype(np.float32)[order]
+                sums = {name: np.add.reduceat(values, first) for name, values in (("n_known", (~rare).astype(np.int64)), ("base_score", single), ("score", full))}
+                parts.append(pd.DataFrame({"n_tokens": np.diff(ends, prepend=0), **sums, "asked": np.split(asked, cuts), "factors": np.split(factors, cuts)}))
+            yield pd.concat(parts) if parts else pd.DataFrame(columns=["n_tokens", "n_known", "base_score", "score", "asked", "factors"])
+
+    own = [key, "n_tokens", "n_known", "base_score", "score"]
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key), F.coalesce(learn, F.lit(False)).alias("learned"), scored(encoded(F.col(text))).alias("s"))
+    # One question without a factor carries what is known of the row itself.
+    itself = F.array(F.struct(F.col("row").alias("asked"), F.lit(None).cast("float").alias("factors")))
+    asked = rows.select("row", "learned", key, "s.*").select("row", "learned", *own, F.explode(F.concat(itself, F.arrays_zip("asked", "factors"))).alias("q"))
+    # Questions of training texts have a positive factor. As every occurrence asks, these also give the count.
+    sign = F.when(F.col("learned"), F.col("q.factors")).otherwise(-F.col("q.factors"))
+    asked = asked.select("row", F.col("q.asked").alias("h"), sign.alias("x"), *[F.when(F.col("q.factors").isNull(), F.col(name)).alias(name) for name in own])
+    answered = asked.withColumn("c", F.count_if(F.col("x") > 0).over(Window.partitionBy("h")))
+    size = F.abs("x")
+    word = F.when(size == math.inf, F.log10(F.col("c") + 1))
+    # Rounded down to a power of two, like the counts in the filter.
+    pair = F.log10(1 + size * F.expr("shiftleft(1L, length(bin(c)) - 1)"))
+    more = F.when(size.isNull() | (F.col("c") == 0), 0.0)
     return (
-        asked.join(model, "h", "left")
-        .groupBy("row", "key", "n_tokens", "n_known", "base_score", "score")
+        answered.groupBy("row")
         .agg(
-            F.count(F.when(word, 1)).alias("known"),
-            F.sum(F.when(word, F.log10(F.col("c") + 1)).otherwise(0.0)).alias("base"),
-            F.sum(F.when(word, F.log10(F.col("c") + 1) + after).when(F.col("d").isNotNull(), pair).otherwise(0.0)).alias("full"),
-        )
-        .select(
-            F.col("key").alias(key),
-            "n_tokens",
-            (F.col("n_known") + F.col("known")).alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            (F.col("base_score") + F.col("base")).alias("base_score"),
-            (F.col("score") + F.col("full")).alias("score"),
+            F.max(key).alias(key),
+            F.max("n_tokens").alias("n_tokens"),
+            F.sum(F.coalesce("n_known", ((size == math.inf) & (F.col("c") > 0)).cast("long"))).alias("n_known"),
+            F.sum(F.coalesce("base_score", more, word, F.lit(0.0))).alias("base_score"),
+            F.sum(F.coalesce("score", more, word, pair)).alias("score"),
         )
+        .select(key, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
     )
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Likelihood of every document under a model of six sevenths of them."""
-    docs = read_table(spark, folder, "documents")
-    aside = held_out(F.col("doc_id"), 7, 2)
-    return score_texts(docs, docs.filter(~aside)).withColumn("held_out", aside)
+    docs, aside = read_table(spark, folder, "documents"), held_out(F.col("doc_id"), 7, 2)
+    return score_texts(docs, ~aside).withColumn("held_out", aside)
