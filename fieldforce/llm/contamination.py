@@ -204,5 +204,5 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that benchmark passages do not contaminate, all columns unchanged."""
+    """The documents that benchmark passages do not contaminate, all columns but one named `_match` unchanged."""
     return with_matches(spark, docs, read_table(spark, folder, "benchmark")).filter(~contaminated(F.col("_match"))).drop("_match")

@@ -27,8 +27,9 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 #: Sources are named data sets; their totals are handled on the driver up to this number.
 MAX_SOURCES = 100_000
-#: Parts of a source whose word positions are added up side by side.
+#: Parts of a source whose word positions are added up side by side: so many, and one more for every PART_ROWS documents.
 PARTS = 64
+PART_ROWS = 100_000
 
 
 def share_out(sizes: list[int], weights: tuple[int, ...] = WEIGHTS, repeats: int = MAX_REPEATS) -> list[float]:
@@ -90,25 +91,34 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return value.astype(np.int64)
 
 
-def word_counts(docs: DataFrame, text: str, source: str, key: str) -> DataFrame:
-    """(row, key, source, size): the words of every document; `row` tells repeated rows apart."""
+def word_counts(docs: DataFrame, text: str, source: str, key: str, order: str) -> DataFrame:
+    """(row, order, key, source, size): the words of every document.
+
+    `order` hashes a document's id and text, so it doesn't depend on how the input is split.
+    `row` tells apart rows that are equal in both.
+    """
 
     @F.pandas_udf("long")
     def counted(texts: pd.Series) -> pd.Series:
         return pd.Series([len(words(t, SPACED)) for t in texts], dtype=np.int64)
 
     return docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(source).cast("string").alias("source"), counted(encoded(F.col(text))).alias("size")
+        F.monotonically_increasing_id().alias("row"),
+        F.xxhash64(order, text).alias("order"),
+        F.col(key).alias("key"),
+        F.col(source).cast("string").alias("source"),
+        counted(encoded(F.col(text))).alias("size"),
     ).checkpoint()
 
 
 def source_plan(sizes: DataFrame) -> pd.DataFrame:
-    """(source, source_size, target), sources by code point with null last."""
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).limit(MAX_SOURCES + 1).toPandas()
+    """(source, source_size, parts, target), sources by code point with null last."""
+    parts = F.lit(PARTS) + F.floor(F.count("*") / PART_ROWS)
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), parts.alias("parts")).limit(MAX_SOURCES + 1).toPandas()
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources; group them under fewer names")
-    rows = sorted(zip(totals.source, totals.source_size, strict=True), key=lambda r: (r[0] is None, r[0] or ""))
-    plan = pd.DataFrame(rows, columns=["source", "source_size"])
+    rows = sorted(zip(totals.source, totals.source_size, totals.parts, strict=True), key=lambda r: (r[0] is None, r[0] or ""))
+    plan = pd.DataFrame(rows, columns=["source", "source_size", "parts"])
     plan["target"] = share_out([int(n) for n in plan.source_size])
     return plan
 
@@ -116,7 +126,7 @@ def source_plan(sizes: DataFrame) -> pd.DataFrame:
 def mixed_blocks(spark: SparkSession, sizes: DataFrame, plan: pd.DataFrame, block: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 1) -> DataFrame:
     """What fills the mix: (shard, slot, slot_word, row, first_word, n_words), one row per piece of a document.
 
-    Takes (row, size, s) per document, where s is the place of its source in the plan.
+    Takes (row, order, size, s, parts) per document, where s is the place of its source in the plan.
     The pieces of a slot in order of `slot_word` make up one block; `slot_word` counts
     from 0 in the block and `first_word` from 0 in the document.
     """
@@ -137,8 +147,8 @@ def mixed_blocks(spark: SparkSession, sizes: DataFrame, plan: pd.DataFrame, bloc
 
     slots = spark.range(int(cells[-1]) if len(cells) else 0).mapInPandas(place, "shard long, slot long, s long, block long")
     # Word positions: within hashed parts of a source side by side, then the parts in a row.
-    parts = sizes.filter("size > 0").select("row", "size", "s", F.pmod(F.xxhash64("row"), F.lit(PARTS)).alias("part"))
-    within = parts.withColumn("start", F.sum("size").over(Window.partitionBy("s", "part").orderBy("row")) - F.col("size"))
+    parts = sizes.filter("size > 0").select("row", "order", "size", "s", F.pmod("order", "parts").alias("part"))
+    within = parts.withColumn("start", F.sum("size").over(Window.partitionBy("s", "part").orderBy("order", "row")) - F.col("size"))
     sums = parts.groupBy("s", "part").agg(F.sum("size").alias("n"))
     offsets = sums.select("s", "part", (F.sum("n").over(Window.partitionBy("s").orderBy("part")) - F.col("n")).alias("offset"))
     placed = within.join(offsets, ["s", "part"]).withColumn("start", F.col("start") + F.col("offset"))
@@ -149,13 +159,14 @@ def mixed_blocks(spark: SparkSession, sizes: DataFrame, plan: pd.DataFrame, bloc
     return slots.join(pieces, ["s", "block"]).select("shard", "slot", within_slot.alias("slot_word"), "row", first.alias("first_word"), (last - first).alias("n_words"))
 
 
-def planned(docs: DataFrame, text: str, source: str, key: str) -> tuple[DataFrame, DataFrame]:
+def planned(docs: DataFrame, text: str, source: str, key: str, order: str) -> tuple[DataFrame, DataFrame]:
     """The documents as (row, key, size, source_size, target) and the pieces of them that fill the mix."""
     spark = docs.sparkSession
-    sizes = word_counts(docs, text, source, key)
+    sizes = word_counts(docs, text, source, key, order)
     plan = source_plan(sizes)
     targets = spark.createDataFrame(
-        [(i, r.source, int(r.source_size), float(r.target)) for i, r in enumerate(plan.itertuples())], "s long, name string, source_size long, target double"
+        [(i, r.source, int(r.source_size), int(r.parts), float(r.target)) for i, r in enumerate(plan.itertuples())],
+        "s long, name string, source_size long, parts long, target double",
     )
     known = sizes.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("name")))
     return known, mixed_blocks(spark, known, plan)
@@ -165,9 +176,10 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key
     """One row per document: its key, size, source_size, target of its source and the words taken from it.
 
     Words are runs without white space, null texts have none. A document is taken at
-    most MAX_REPEATS times over. Documents without a source form one source.
+    most MAX_REPEATS times over. Documents without a source form one source. The result
+    doesn't depend on how the input is split; rows with equal keys and texts may swap theirs.
     """
-    known, blocks = planned(docs, text, source, key)
+    known, blocks = planned(docs, text, source, key, key)
     taken = blocks.groupBy("row").agg(F.sum("n_words").alias("taken"))
     return known.join(taken, "row", "left").select(F.col("key").alias(key), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
@@ -192,11 +204,12 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     `shard`, `slot` and `slot_word` order the pieces; those of a slot make up one block.
     `first_word` is the place of the piece in its document and `taken` its number of
     words, so a source's `taken` add up to about its `target`. Beside them stand size,
-    source_size and the other columns of the document. A passage drawn again is a row
+    source_size and the other columns of the document, but for columns that have one of
+    these names already. A passage drawn again is a row
     again. Rows that repeat an id, or have none, count as documents of their own.
     """
     numbered = with_row_number(docs)
-    known, blocks = planned(numbered, "text", "source", ROW)
+    known, blocks = planned(numbered, "text", "source", ROW, "doc_id")
     # All pieces of a document meet its text once, so that a long text isn't copied for each.
     drawn = blocks.groupBy("row").agg(F.collect_list(F.struct("shard", "slot", "slot_word", "first_word", F.col("n_words").alias("taken"))).alias("_pieces"))
     takes = known.join(drawn, "row").select(F.col("key").alias(ROW), "size", "source_size", "target", "_pieces")
