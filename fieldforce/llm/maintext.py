@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 
 from fieldforce.llm.text import encoded, read_table
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>|<[!?][^>]*>|<[/a-zA-Z][^<>]*\Z""", re.S)
+# Both read a page in one pass: what has no end runs to the end of the page. A quote opens a value only after "=".
+_COMMENT = r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
+_MARKUP = re.compile(_COMMENT + r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?)*+)>|<(?=[/a-zA-Z])""", re.S)
+#: For the rest of a page whose quotes hide the end of a tag.
+_UNQUOTED_MARKUP = re.compile(_COMMENT + r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[/a-zA-Z].*", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -37,14 +41,17 @@ ASIDE_NAMES = re.compile(
     r"(?:nav|navbar|navigation|menu|header|masthead|footer|sidebar|aside|ad|advert|advertisement|advertising|sponsor|sponsored|banner|promo"
     r"|cookie|consent|gdpr|notice|alert|popup|modal|overlay|comment|disqus|repl(?:y|ie)|respond|discussion|share|sharing|social|related|recommended"
     r"|newsletter|subscribe|signup|login|search|breadcrumb|pagination|pager|toolbar|widget|copyright|legal|disclaimer)"
-    r"s?(?:[-_]?(?:bar|box|list|section|area|wrapper|container|block|thread|form|links?|unit|slot|banner|notice|consent|menu|text|content|\d+))*",
+    r"s?(?:[-_]?(?:bar|box|list|section|area|wrapper|container|block|thread|form|links?|unit|slot|banner|notice|consent|menu|text|content|\d++))*+",
     re.I,
 )
+#: Names that sections of an article may have too; there, only their structure tells.
+SECTION_NAMES = re.compile(r"(?:discussion|legal|related|search|social)(?:[-_]?(?:section|block|text|content|\d++))*+", re.I)
 #: What an opening tag closes if it is still open, up to the next element of the second kind.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"})}
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_aside(tag: str, attributes: str, in_article: bool) -> bool | None:
+    """Whether an element is apart from the main text; None if that depends on what it holds."""
     if tag in ASIDE or (tag == "header" and not in_article):
         return True
     if not attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes:
@@ -56,6 +63,8 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
         if name == "role" and value.lower() in ASIDE_ROLES:
             return True
         if name in ("class", "id") and any(ASIDE_NAMES.fullmatch(word) for word in value.split()):
+            if in_article and all(SECTION_NAMES.fullmatch(word) for word in value.split() if ASIDE_NAMES.fullmatch(word)):
+                return None
             return not (in_article and "header" in value)
     return False
 
@@ -68,50 +77,91 @@ class Page:
         #: (element, text); text None parts two blocks.
         self.pieces: list[tuple[int, str | None]] = []
         self.article = [False]
-        at, open_ = 0, [0]
-        while found := _MARKUP.search(source, at):
+        #: Elements to judge by what they hold.
+        self.doubtful: list[int] = []
+        #: Open elements, and where among them stand those of a tag and all blocks.
+        self.open, self.places, self.blocks = [0], {"html": [0]}, [0]
+        at, markup = 0, _MARKUP
+        while found := markup.search(source, at):
+            if found[0] == "<":
+                markup = _UNQUOTED_MARKUP
+                continue
             if found.start() > at:
-                self.pieces.append((open_[-1], source[at : found.start()]))
+                self.pieces.append((self.open[-1], source[at : found.start()]))
             at = found.end()
             if found[2] is None:
                 continue
             tag = found[2].lower()
             if found[1]:
-                self._close(open_, {tag}, {"html"} if tag in BLOCKS else BLOCKS)
+                self._close({tag}, {"html"} if tag in BLOCKS else None)
             elif tag == "br":
-                self.pieces.append((open_[-1], " "))
-            elif tag not in ("html", "body") or len(open_) == 1:
-                self._open(open_, tag, found[3])
+                self.pieces.append((self.open[-1], " "))
+            elif tag not in ("html", "body") or len(self.open) == 1:
+                self._open(tag, found[3])
                 if tag in RAW:
-                    end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(source, at)
+                    end = re.compile(f"</{re.escape(tag)}[^>]*(?:>|\\Z)", re.I).search(source, at)
                     at = end.end() if end else len(source)
-                    open_.pop()
+                    self._cut(len(self.open) - 1)
             if tag in BLOCKS:
-                self.pieces.append((open_[-1], None))
+                self.pieces.append((self.open[-1], None))
             elif tag in ("td", "th"):
-                self.pieces.append((open_[-1], " "))
-        self.pieces.append((open_[-1], source[at:]))
+                self.pieces.append((self.open[-1], " "))
+        self.pieces.append((self.open[-1], source[at:]))
+        if self.doubtful:
+            self._judge()
 
-    def _open(self, open_: list[int], tag: str, attributes: str) -> None:
+    def _open(self, tag: str, attributes: str) -> None:
         if tag in CLOSES:
-            self._close(open_, *CLOSES[tag])
+            self._close(*CLOSES[tag])
         elif tag in BLOCKS:
-            self._close(open_, {"p"}, BLOCKS - {"p"})
-        parent = open_[-1]
+            self._close({"p"}, None)
+        parent = self.open[-1]
+        aside = _is_aside(tag, attributes, self.article[parent])
+        if aside is None:
+            self.doubtful.append(len(self.tags))
         self.tags.append(tag)
         self.parents.append(parent)
         self.article.append(self.article[parent] or tag in ("article", "main"))
-        self.asides.append(self.asides[parent] or _is_aside(tag, attributes, self.article[parent]))
+        self.asides.append(self.asides[parent] or bool(aside))
         if tag not in VOID:
-            open_.append(len(self.tags) - 1)
-
-    def _close(self, open_: list[int], tags: set[str], limit: set[str] | frozenset[str]) -> None:
-        for i in range(len(open_) - 1, 0, -1):
-            if self.tags[open_[i]] in tags:
-                del open_[i:]
-                return
-            if self.tags[open_[i]] in limit:
-                return
+            self.places.setdefault(tag, []).append(len(self.open))
+            if tag in BLOCKS:
+                self.blocks.append(len(self.open))
+            self.open.append(len(self.tags) - 1)
+
+    def _last(self, tags: set[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def _close(self, tags: set[str], limit: set[str] | None) -> None:
+        """Close the innermost of the tags unless one of the limit, or without a limit any block, is open inside it."""
+        place = self._last(tags)
+        if place and place >= (self.blocks[-1] if limit is None else self._last(limit)):
+            self._cut(place)
+
+    def _cut(self, place: int) -> None:
+        while len(self.open) > place:
+            self.places[self.tags[self.open.pop()]].pop()
+        while self.blocks[-1] >= place:
+            self.blocks.pop()
+
+    def _judge(self) -> None:
+        """Leave out doubtful elements that hold a form, mostly links or several entries of their own, like comments."""
+        n = len(self.tags)
+        chars, links, entries, in_entries, forms = ([0] * n for _ in range(5))
+        for i, text in self.pieces:
+            chars[i] += len(text.strip()) if text else 0
+        for i in range(n - 1, 0, -1):
+            parent, tag = self.parents[i], self.tags[i]
+            chars[parent] += chars[i]
+            links[parent] += chars[i] if tag == "a" else links[i]
+            forms[parent] += forms[i] + (tag in ("form", "input", "textarea"))
+            if tag in ("li", "div", "article", "blockquote"):
+                entries[parent] += 1
+                in_entries[parent] += chars[i]
+        for i in self.doubtful:
+            self.asides[i] |= forms[i] > 0 or 2 * links[i] > chars[i] or (entries[i] > 1 and 2 * in_entries[i] > chars[i])
+        for i in range(1, n):
+            self.asides[i] |= self.asides[self.parents[i]]
 
 
 def main_element(page: Page) -> int:
