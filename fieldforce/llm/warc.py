@@ -83,24 +83,31 @@ def _parsed(head: dict[bytes, bytes], block: bytes) -> tuple[str | None, str | N
 def candidates(parts: Iterator[bytes], keep_payload: bool) -> Iterator[tuple]:
     """(offset, offset of the successor, parsed record) for every place in a file where a record may start.
 
-    Takes the file cut at each MAGIC. A candidate whose length reaches past the next
-    one stays open until its bytes have come; one that never gets them is left out.
+    Takes the file cut at each MAGIC. Only a candidate that stands where the record before
+    it ends keeps its bytes and is parsed; the others are offsets with an empty record, so
+    that payloads full of record starts take no memory. A record cut short is left out.
     """
-    magic, offset, open_ = MAGIC.encode(), -len(MAGIC), []
+    magic, offset, expected = MAGIC.encode(), -len(MAGIC), 0
+    pieces: list[bytes] = []
+    missing, head, size, start = 0, {}, 0, -1
     for part in parts:
-        for waiting in open_:
-            waiting[2].append(magic + part)
-            waiting[3] -= len(magic) + len(part)
         end = part.find(b"\r\n\r\n") + 4
-        head = _fields(part[:end])
-        size = head.get(b"content-length", b"")
-        if offset >= 0 and end >= 4 and size.isdigit():
-            open_.append([offset, head, [part[end:]], end + int(size) + 4 - len(part), int(size), offset + len(magic) + end + int(size) + 4])
-        for start, head, pieces, missing, size, successor in open_:
-            if missing <= 0:
-                record = _parsed(head, b"".join(pieces)[:size])
-                yield start, successor, *record[:6], record[6] if keep_payload else None
-        open_ = [waiting for waiting in open_ if waiting[3] > 0]
+        fields = _fields(part[:end]) if offset >= 0 and end >= 4 else {}
+        length = fields.get(b"content-length", b"")
+        successor = offset + len(magic) + end + int(length) + 4 if length.isdigit() and len(length) < 19 else None
+        if successor and offset == expected:
+            pieces, head, size, start, expected = [part[end:]], fields, int(length), offset, successor
+            missing = size + 4 - len(pieces[0])
+        else:
+            if successor:
+                yield offset, successor, *[None] * 7
+            if missing > 0:
+                pieces.append(magic + part)
+                missing -= len(pieces[-1])
+        if pieces and missing <= 0:
+            record = _parsed(head, b"".join(pieces)[:size])
+            yield start, expected, *record[:6], record[6] if keep_payload else None
+            pieces = []
         offset += len(magic) + len(part)
 
 
