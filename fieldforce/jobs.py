@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fieldforce.functions.dates import utc_day
 from fieldforce.functions.values import integer_value
 from fieldforce.operators import faults
-from fieldforce.plans import callplan, cleaning, coverage, effects, incentives, profiling, refresh, rxtrends, segmentation
+from fieldforce.plans import callplan, cleaning, coverage, effects, forecasting, headlines, incentives, profiling, refresh, rxtrends, segmentation, visits
 from fieldforce.plans.planning import assign_territories as _assign_territories
 from fieldforce.plans.planning import realign_territories as _realign_territories
 from fieldforce.plans.planning import set_quotas as _set_quotas
@@ -25,7 +25,7 @@ from fieldforce.plans.quarantine import quarantine
 from fieldforce.plans.scorecard import rep_scorecard as _rep_scorecard
 from fieldforce.sources.csvfiles import write_csv
 from fieldforce.sources.exports import CSV_OPTIONS, read_export, read_exports
-from fieldforce.sources.tables import claim_root, job_root, save_table, table_path
+from fieldforce.sources.tables import claim_root, job_root, publish_tables, save_table, table_path
 from fieldforce.streaming import ingest
 
 # Seed of the repeatable draws of the planning and fault-injection jobs.
@@ -126,6 +126,11 @@ def rep_call_plan_coverage(spark: SparkSession, export_dir: str) -> DataFrame:
     return coverage.rep_call_plan_coverage(_hcps(spark, export_dir), _calls(spark, export_dir), period=PLAN_YEAR)
 
 
+def visit_calendar(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Every visit of 2027 with its date, so that call targets are met evenly over the year."""
+    return visits.visit_calendar(_hcps(spark, export_dir))
+
+
 def rep_channel_trend(spark: SparkSession, export_dir: str) -> DataFrame:
     """Per calling rep and month, the calls and the in-person share, to see reps shifting to remote channels."""
     return callplan.rep_channel_trend(_calls(spark, export_dir))
@@ -208,6 +213,11 @@ def incentive_payment_runs(spark: SparkSession, export_dir: str) -> DataFrame:
     return incentives.incentive_payment_runs(_reps(spark, export_dir), _hcps(spark, export_dir), rx, export.select("exported_at"))
 
 
+def shared_credit_payout(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per rep: TRx and payout by territory, and with each HCP's TRx shared among the reps who called."""
+    return incentives.shared_credit_payout(_reps(spark, export_dir), _hcps(spark, export_dir), _calls(spark, export_dir), _rx(spark, export_dir))
+
+
 def top_reps_by_attainment(spark: SparkSession, export_dir: str) -> DataFrame:
     """The five reps with the highest attainment, with payout."""
     return incentives.top_reps_by_attainment(incentive_payout(spark, export_dir))
@@ -272,6 +282,11 @@ def channel_effect_model(spark: SparkSession, export_dir: str) -> DataFrame:
     return effects.channel_effects(_calls(spark, export_dir), _rx(spark, export_dir))
 
 
+def hcp_trx_forecast(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each HCP's expected TRx of the next quarter, and of the one before it beside the actual TRx."""
+    return forecasting.hcp_trx_forecast(_hcps(spark, export_dir), _rx(spark, export_dir))
+
+
 def hcp_month_call_flag(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each HCP-month of TRx flagged when it had a call."""
     return rxtrends.hcp_month_call_flag(_calls(spark, export_dir), _rx(spark, export_dir))
@@ -439,6 +454,17 @@ def incremental_calls_load(spark: SparkSession, export_dir: str) -> DataFrame:
     )
 
 
+def batch_headlines(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Publish the tables as of every export batch; one row of headline results per batch."""
+    raw = read_exports(spark, export_dir)
+    batch = ("exported_at",)
+    cleaned = cleaning.clean_calls(raw["call_export"], also=batch), cleaning.clean_rx(raw["rx_export"], also=batch)
+    tables = {"reps": cleaning.clean_reps(raw["rep_export"]), "hcps": cleaning.clean_hcps(raw["hcp_export"]), "calls": cleaned[0], "rx": cleaned[1]}
+    stored = publish_tables(spark, job_root(spark, export_dir, "batch_rows"), tables)
+    runs = raw["call_export"].select(*batch).union(raw["rx_export"].select(*batch))
+    return headlines.batch_headlines(spark, stored, runs, job_root(spark, export_dir, "batch_tables"))
+
+
 # Streaming
 
 

@@ -107,16 +107,17 @@ def calls_from_first_lines(first: DataFrame, also: tuple[str, ...] = ()) -> Data
     )
 
 
-def clean_calls(raw: DataFrame, null_keys: str = "collapse", formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
+def clean_calls(raw: DataFrame, null_keys: str = "collapse", formats: tuple[str, ...] = DATE_FORMATS, also: tuple[str, ...] = ()) -> DataFrame:
     """First line per call id, dates parsed, undated calls dropped.
 
     `null_keys="keep"` keeps distinct lines that lack an id instead of
     collapsing them into one; only lines equal in every export text are dropped.
+    `also` names landing columns to keep.
     """
     keep = null_keys == "keep"
-    typed = typed_call_lines(raw, formats, keep_text=keep)
+    typed = typed_call_lines(raw, formats, keep_text=keep, also=also)
     text_cols = [f"__text_{c}" for c in EXPORT_COLUMNS["call_export"]] if keep else None
-    return calls_from_first_lines(_first_lines(typed, null_keys, text_cols))
+    return calls_from_first_lines(_first_lines(typed, null_keys, text_cols), also)
 
 
 def typed_rx_lines(raw: DataFrame, formats: tuple[str, ...] = DATE_FORMATS, also: tuple[str, ...] = ()) -> DataFrame:

@@ -85,6 +85,12 @@ def versions(spark: SparkSession, root: str) -> list[str]:
     return [table_path(root, name.partition("-")[2]) for name in names]
 
 
+def delete_version(spark: SparkSession, folder: str) -> None:
+    """Delete a version that the same run has published and replaced, once nobody reads it."""
+    jpath, fs = _fs_path(spark, folder)
+    fs.delete(jpath, True)
+
+
 def _check_names(spark: SparkSession, database: str, names: list[str]) -> None:
     """Refuse names that the catalog already gives to tables or views of others."""
     for name in names:
