@@ -2,7 +2,8 @@
 
 Every job takes `(spark, export_dir)`, where `export_dir` holds
 `rep_export`, `hcp_export`, `call_export` and `rx_export` (Parquet, or CSV with a
-header). Analyses are lazy: the caller decides the action. Exact deciles
+header). Jobs that need only clean tables also take a folder in which
+`etl_full_refresh` has published them, and then clean nothing again. Analyses are lazy: the caller decides the action. Exact deciles
 checkpoint their ranked rows when the plan is built, and jobs that load or
 write tables do so when called and return what they stored.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldforce.functions.dates import utc_day
 from fieldforce.functions.values import integer_value
+from fieldforce.model import EXPORT_OF_TABLE
 from fieldforce.operators import faults
 from fieldforce.plans import callplan, cleaning, coverage, effects, forecasting, headlines, incentives, profiling, refresh, rxtrends, segmentation, visits
 from fieldforce.plans.planning import assign_territories as _assign_territories
@@ -25,7 +27,7 @@ from fieldforce.plans.quarantine import quarantine
 from fieldforce.plans.scorecard import rep_scorecard as _rep_scorecard
 from fieldforce.sources.csvfiles import write_csv
 from fieldforce.sources.exports import CSV_OPTIONS, read_export, read_exports
-from fieldforce.sources.tables import claim_root, job_root, publish_tables, save_table, table_path
+from fieldforce.sources.tables import claim_root, holds_tables, job_root, load_table, publish_tables, save_table, table_path
 from fieldforce.streaming import ingest
 
 # Seed of the repeatable draws of the planning and fault-injection jobs.
@@ -34,20 +36,27 @@ SEED = 42
 PLAN_YEAR = (dt.date(2025, 1, 1), dt.date(2025, 12, 31))
 
 
+def _clean(spark: SparkSession, d: str, name: str) -> DataFrame:
+    """Clean table `name`: as published in folder `d`, or made from the export that `d` holds."""
+    if holds_tables(spark, d):
+        return load_table(spark, d, name)
+    return refresh.CLEANERS[name](read_export(spark, d, EXPORT_OF_TABLE[name]))
+
+
 def _reps(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.clean_reps(read_export(spark, d, "rep_export"))
+    return _clean(spark, d, "reps")
 
 
 def _hcps(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.clean_hcps(read_export(spark, d, "hcp_export"))
+    return _clean(spark, d, "hcps")
 
 
 def _calls(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.clean_calls(read_export(spark, d, "call_export"))
+    return _clean(spark, d, "calls")
 
 
 def _rx(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.clean_rx(read_export(spark, d, "rx_export"))
+    return _clean(spark, d, "rx")
 
 
 # Cleaning
@@ -347,7 +356,7 @@ def rx_restatement_report(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def key_integrity_report(spark: SparkSession, export_dir: str) -> DataFrame:
     """Null, repeated and orphan keys of the four clean tables."""
-    return profiling.key_integrity_report(cleaning.clean_all(read_exports(spark, export_dir)))
+    return profiling.key_integrity_report({name: _clean(spark, export_dir, name) for name in EXPORT_OF_TABLE})
 
 
 def rejected_export_lines(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -427,9 +436,12 @@ def csv_export(spark: SparkSession, export_dir: str) -> DataFrame:
 # Loading
 
 
-def etl_full_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Replace the tables reps, hcps, calls and rx from the four exports."""
-    return refresh.etl_full_refresh(spark, export_dir, job_root(spark, export_dir, "tables"))
+def etl_full_refresh(spark: SparkSession, export_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Replace the tables reps, hcps, calls and rx from the four exports.
+
+    They are published in `tables_dir`, by default in a folder of the warehouse.
+    """
+    return refresh.etl_full_refresh(spark, export_dir, tables_dir or job_root(spark, export_dir, "tables"))
 
 
 def regional_sales_review(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -442,8 +454,10 @@ def regional_sales_review(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def analysis_report(spark: SparkSession, export_dir: str) -> DataFrame:
     """Refresh the clean tables, then write the four analyses as tables."""
-    tables = job_root(spark, export_dir, "tables")
-    refresh.etl_full_refresh(spark, export_dir, tables).collect()
+    tables = export_dir
+    if not holds_tables(spark, export_dir):
+        tables = job_root(spark, export_dir, "tables")
+        refresh.etl_full_refresh(spark, export_dir, tables).collect()
     return refresh.analysis_report(spark, tables, job_root(spark, export_dir, "analysis"))
 
 

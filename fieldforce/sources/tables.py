@@ -176,6 +176,11 @@ def load_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: load_table(spark, root, name) for name in SCHEMAS}
 
 
+def holds_tables(spark: SparkSession, root: str) -> bool:
+    """Whether `root` is a folder of tables that this library has published."""
+    return path_exists(spark, table_path(root, PUBLISHED))
+
+
 def same_place(a: str, b: str) -> bool:
     """Whether two paths name one folder; `file:` and no scheme mean the same."""
     return full_path(a) == full_path(b)
