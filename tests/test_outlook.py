@@ -128,6 +128,16 @@ def test_headlines_follow_the_batches(spark, data_root):
         assert tuple(row)[1:] == plain_headlines(jobs.clean_reps(spark, folder), jobs.clean_hcps(spark, folder), cleaning.clean_calls(calls.where(until)), cleaning.clean_rx(rx.where(until)))
 
 
+def test_headlines_write_each_row_once(spark, scratch_dir):
+    """Three made-up batches of calls and rx; a later run adds its rows to those published before."""
+    tables = dict(zip(("reps", "hcps", "calls", "rx"), small_tables(spark)))
+    for name, key in (("calls", "call_id"), ("rx", "rx_id")):
+        tables[name] = tables[name].withColumn("exported_at", F.timestamp_seconds(F.col(key) % 3))
+    assert headlines.batch_headlines(spark, tables, tables["calls"], scratch_dir + "/t").count() == 3
+    written = [spark.read.parquet(f"{scratch_dir}/t/*/{name}*").count() for name in ("calls", "rx")]
+    assert written == [tables["calls"].count(), tables["rx"].count()]
+
+
 def test_headlines_of_empty_tables(spark):
     reps, hcps, calls, rx = (t.limit(0) for t in small_tables(spark))
     assert tuple(headlines.headlines({"reps": reps, "hcps": hcps, "calls": calls, "rx": rx}).first()) == (0, None, None, None, None)

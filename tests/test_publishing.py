@@ -57,3 +57,13 @@ def test_analysis_report_publishes_its_results(spark, scratch_dir):
     top = load_table(spark, scratch_dir + "/out", "top_reps_by_attainment").collect()
     assert [(r.rank_no, r.rep_id) for r in top] == [(1, 1), (2, 2), (3, 3), (4, 4)]
     assert set(load_tables(spark, scratch_dir + "/tables")) == set(tables)
+
+
+def test_added_rows_join_the_published_ones(spark, scratch_dir):
+    root = scratch_dir + "/t"
+    publish_tables(spark, root, {"a": spark.range(3), "b": spark.range(3)})
+    for end in (5, 6):
+        publish_tables(spark, root, {"a": spark.range(end - 1, end), "b": spark.range(end)}, added=["a"])
+    assert sorted(r.id for r in load_table(spark, root, "a").collect()) == [0, 1, 2, 4, 5] and load_table(spark, root, "b").count() == 6
+    publish_tables(spark, root, {"a": spark.range(2)})
+    assert load_table(spark, root, "a").count() == 2
