@@ -178,39 +178,43 @@ def rx_restatement_report(rx_export: DataFrame, formats: tuple[str, ...] = DATE_
 def key_integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Null, repeated and orphan keys of the clean tables against their declared keys.
 
-    Each table is read once: every row yields one (domain, value, role) row per
-    key column it holds, where the domain is the table whose key the value names.
-    One aggregation per (domain, value) then counts each role, so a key's own
+    Each table is read once: every row yields one (domain, place, value) row per
+    key column it holds, where the domain is the table whose key the value names
+    and the place tells the domain's own key (0) from each column that refers to
+    it. One aggregation per (domain, value) then counts each place, so a key's own
     rows and the rows referring to it meet in one group without a join, and a
-    hot account arrives as a few partial counts. One global sum turns the groups
-    into the null, repeated and orphan counts.
+    hot account arrives as a few partial counts. Most keys are unique, so tasks hold
+    nearly a group per row; numbered domains and shared counters keep a group small.
+    One global sum turns the groups into the null, repeated and orphan counts.
     """
     zero = F.lit(0).cast("long")
-    roles = {t: [(t, f"key:{t}", k)] for t, k in PRIMARY_KEYS.items()}
+    columns = {t: [(t, k)] for t, k in PRIMARY_KEYS.items()}
     for table, column, target, _ in REFERENCES:
-        roles[table].append((target, f"ref:{table}.{column}", column))
+        columns[target].append((table, column))
     facts = _union([
         tables[t].select(
             F.inline(
                 F.array(*[
-                    F.struct(F.lit(d).alias("domain"), F.lit(r).alias("role"), F.col(c).cast("long").alias("value"))
-                    for d, r, c in rs
+                    F.struct(F.lit(d).alias("domain"), F.lit(p).alias("place"), F.col(c).cast("long").alias("value"))
+                    for d, held in enumerate(columns.values())
+                    for p, (table, c) in enumerate(held)
+                    if table == t
                 ])
             )
         )
-        for t, rs in roles.items()
+        for t in PRIMARY_KEYS
     ])
-    all_roles = [r for rs in roles.values() for _, r, _ in rs]
-    groups = facts.groupBy("domain", "value").agg(*[F.count_if(F.col("role") == r).alias(r) for r in all_roles])
-    present = F.col("value").isNotNull()
+    places = range(max(map(len, columns.values())))
+    groups = facts.groupBy("domain", "value").agg(*[F.count_if(F.col("place") == p).alias(f"rows_{p}") for p in places])
+    present, own = F.col("value").isNotNull(), F.col("rows_0")
+    domain = {t: F.col("domain") == d for d, t in enumerate(columns)}
     checks = []
     for table, key in PRIMARY_KEYS.items():
-        n = F.col(f"`key:{table}`")
-        checks.append((table, key, "null", F.sum(F.when(~present, n))))
-        checks.append((table, key, "repeated", F.sum(F.when(present & (n > 1), n))))
+        checks.append((table, key, "null", F.sum(F.when(domain[table] & ~present, own))))
+        checks.append((table, key, "repeated", F.sum(F.when(domain[table] & present & (own > 1), own))))
     for table, column, target, _ in REFERENCES:
-        refs, owners = F.col(f"`ref:{table}.{column}`"), F.col(f"`key:{target}`")
-        checks.append((table, column, "orphan", F.sum(F.when(present & (owners == 0), refs))))
+        refs = F.col(f"rows_{columns[target].index((table, column))}")
+        checks.append((table, column, "orphan", F.sum(F.when(domain[target] & present & (own == 0), refs))))
     totals = groups.agg(*[F.coalesce(e, zero).alias(f"__{i}") for i, (_, _, _, e) in enumerate(checks)])
     return totals.select(
         F.inline(

@@ -4,7 +4,7 @@ from fieldforce.operators.dedup import first_per_key
 from fieldforce.model import export_schema
 from fieldforce.plans import cleaning, profiling
 
-from tests.helpers import export_frame, table
+from tests.helpers import export_frame, small_tables, table
 
 
 def test_first_line_per_key_collapses_null_keys(spark):
@@ -126,6 +126,13 @@ def test_rx_restatement_report_counts_changes_to_stored_rows(spark):
     assert got == [(b2, 2, 2, 5, jan, jan), (b3, 1, 1, -2, jan, jan)]
 
 
+def test_key_integrity_report_keeps_few_counters_per_key(spark):
+    reps, hcps, calls, rx = small_tables(spark)
+    report = profiling.key_integrity_report({"reps": reps, "hcps": hcps, "calls": calls, "rx": rx})
+    per_key = [line for line in report._jdf.queryExecution().analyzed().toString().splitlines() if "Aggregate [domain" in line]
+    assert len(per_key) == 1 and per_key[0].count("count_if(") <= 3
+
+
 def test_key_integrity_report_on_hand_built_tables(spark):
     d = dt.date(2025, 3, 4)
     tables = {
