@@ -32,6 +32,8 @@ PAIR_WEIGHT = 0.3
 SEGMENTS = 128
 SEGMENT_BITS = 1 << 19
 PROBES = 5
+#: Keys looked up at once; each takes a row of probes.
+_ASKED = 1 << 15
 
 #: Stands for all words outside the vocabulary in pairs.
 _RARE = np.uint64(0x14057B7EF767814F)
@@ -71,13 +73,15 @@ def filled_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def stored_counts(segments: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The counts of keys by repeated probes, rounded down to powers of two; 0 where level 1 is missing."""
-    counts, asked, level = np.zeros(len(keys)), np.arange(len(keys)), 1
-    while len(asked) and level <= 63:
-        segment, bits = positions(keys[asked], level)
-        held = (segments[segment[:, None], bits >> 3] >> (7 - (bits & 7)) & 1).all(axis=1)
-        asked = asked[held]
-        counts[asked] = 2.0 ** (level - 1)
-        level += 1
+    counts = np.zeros(len(keys))
+    for start in range(0, len(keys), _ASKED):
+        asked, level = np.arange(start, min(start + _ASKED, len(keys))), 1
+        while len(asked) and level <= 63:
+            segment, bits = positions(keys[asked], level)
+            held = (segments[segment[:, None], bits >> 3] >> (7 - (bits & 7)) & 1).all(axis=1)
+            asked = asked[held]
+            counts[asked] = 2.0 ** (level - 1)
+            level += 1
     return counts
 
 

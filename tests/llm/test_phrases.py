@@ -2,11 +2,13 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from fieldforce.llm import phrases
+from fieldforce.llm import lmscore, phrases
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SCHEMA = "doc_id long, lang string, text string, h string, rank string"
@@ -64,3 +66,13 @@ def test_phrases_equal_those_of_plain_counting(spark, least, top, group_starts):
 
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_looking_up_many_pairs_takes_little_memory():
+    keys = phrases.mix(np.arange(400_000, dtype=np.uint64))
+    segments = np.zeros((lmscore.SEGMENTS, lmscore.SEGMENT_BITS // 8), np.uint8)
+    tracemalloc.start()
+    assert not lmscore.stored_counts(segments, keys).any()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20
