@@ -68,6 +68,18 @@ def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_windows_grow_in_step_with_the_text(spark):
+    """Every word is frequent in both texts, but the word pairs only in the one five times as long."""
+    r = random.Random(3)
+    rows = [("en", " ".join(r.choices([f"w{i}" for i in range(30)], k=2000)).encode()) for _ in range(60)]
+    made = []
+    for texts in (spark.createDataFrame(some, "lang string, t binary").coalesce(1) for some in (rows[:12], rows)):
+        short = phrases.word_counts(texts).filter("c >= 100")
+        made.append(phrases.phrase_windows(texts, phrases.frequent_words(short, 8, 200_000), 8, 5).count())
+    assert 20_000 < made[0]
+    assert made[1] < 5.5 * made[0]
+
+
 def test_looking_up_many_pairs_takes_little_memory():
     keys = phrases.mix(np.arange(400_000, dtype=np.uint64))
     segments = np.zeros((lmscore.SEGMENTS, lmscore.SEGMENT_BITS // 8), np.uint8)
